@@ -85,10 +85,12 @@ def clean_panel(statements: DataFrame, max_period: int = MAX_PERIOD) -> DataFram
     """The kept long panel: valid periods, exact repeats once, conflicting users out.
 
     One row per ``(user_id, month_idx)`` with the original amounts and label.
+    The user's verdict is a window over the user's (at most ``max_period + 1``)
+    cells, so the exchange on the user is shared with later per-user windows.
     """
     cells = statement_cells(statements, max_period)
-    bad = (cells.where(~F.col("single")).select("user_id").distinct())
-    return (cells.join(bad, "user_id", "left_anti")
+    kept = F.bool_and("single").over(Window.partitionBy("user_id"))
+    return (cells.withColumn("_kept", kept).where("_kept")
             .select("user_id", "month_idx", "bill_amt", "pay_amt",
                     F.col("label_hi").alias("is_default")))
 
