@@ -31,13 +31,17 @@ def _fractions(buckets: int) -> Column:
 
 
 def quantile_edges(expected: DataFrame, value: str, keys: Sequence[str], buckets: int = 10,
-                   decimals: int | None = EDGE_DECIMALS) -> DataFrame:
+                   decimals: int | None = EDGE_DECIMALS, weight: str | None = None) -> DataFrame:
     """Exact interpolated percentile edges of ``value`` per group.
 
-    Exact percentiles buffer each group's distinct values; use
-    :func:`approx_quantile_edges` when a group's distinct values are unbounded.
+    ``weight`` names an integral count column when rows are pre-aggregated
+    ``(value, count)`` pairs.  Exact percentiles buffer each group's distinct
+    values; use :func:`approx_quantile_edges` when those are unbounded.
     """
-    edges = F.percentile(F.col(value), _fractions(buckets))
+    if weight is None:
+        edges = F.percentile(F.col(value), _fractions(buckets))
+    else:
+        edges = F.percentile(F.col(value), _fractions(buckets), F.col(weight))
     if decimals is not None:
         edges = F.transform(edges, lambda e: F.round(e, decimals))
     return expected.groupBy(*keys).agg(edges.alias("edges"))
@@ -62,18 +66,21 @@ def bucket_index(value: Column, edges: Column, buckets: int) -> Column:
 
 
 def _side_shares(df: DataFrame, value: str, keys: Sequence[str], edges: DataFrame,
-                 edge_keys: Sequence[str], buckets: int, prefix: str) -> tuple[DataFrame, DataFrame]:
+                 edge_keys: Sequence[str], buckets: int, prefix: str,
+                 weight: str | None = None) -> tuple[DataFrame, DataFrame]:
     j = df.join(edges, list(edge_keys), "inner")
     j = j.withColumn("bucket", bucket_index(F.col(value), F.col("edges"), buckets))
-    totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{prefix}_n"))
+    n = F.count(F.lit(1)) if weight is None else F.sum(F.col(weight))
+    totals = df.groupBy(*keys).agg(n.alias(f"{prefix}_n"))
     counts = (j.where(F.col("bucket").isNotNull())
-              .groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias(f"{prefix}_cnt")))
+              .groupBy(*keys, "bucket").agg(n.alias(f"{prefix}_cnt")))
     return totals, counts
 
 
 def psi_by_group(expected: DataFrame, actual: DataFrame, value: str,
                  expected_keys: Sequence[str], actual_keys: Sequence[str] | None = None,
-                 buckets: int = 10, edges: DataFrame | None = None) -> DataFrame:
+                 buckets: int = 10, edges: DataFrame | None = None,
+                 weight: str | None = None) -> DataFrame:
     """PSI of ``actual`` against ``expected`` per group.
 
     ``expected_keys`` group the expected side and pick the edges; the actual
@@ -81,6 +88,7 @@ def psi_by_group(expected: DataFrame, actual: DataFrame, value: str,
     and NaN values must be removed by the caller.  Returns one row per actual
     group that has at least one value: keys, ``actual_rows``,
     ``expected_rows`` and ``psi`` (null when the group has no expected values).
+    With ``weight``, both sides are ``(value, count)`` rows of that count column.
     """
     expected_keys = list(expected_keys)
     actual_keys = list(actual_keys) if actual_keys is not None else list(expected_keys)
@@ -89,12 +97,15 @@ def psi_by_group(expected: DataFrame, actual: DataFrame, value: str,
         expected, actual = expected.withColumn("_all", F.lit(0)), actual.withColumn("_all", F.lit(0))
         if edges is not None:
             edges = edges.withColumn("_all", F.lit(0))
-        out = psi_by_group(expected, actual, value, ["_all"], ["_all"] + actual_keys, buckets, edges)
+        out = psi_by_group(expected, actual, value, ["_all"], ["_all"] + actual_keys, buckets, edges,
+                           weight)
         return out.drop("_all")
     if edges is None:
-        edges = quantile_edges(expected, value, expected_keys, buckets)
-    e_tot, e_cnt = _side_shares(expected, value, expected_keys, edges, expected_keys, buckets, "e")
-    a_tot, a_cnt = _side_shares(actual, value, actual_keys, edges, expected_keys, buckets, "a")
+        edges = quantile_edges(expected, value, expected_keys, buckets, weight=weight)
+    e_tot, e_cnt = _side_shares(expected, value, expected_keys, edges, expected_keys, buckets, "e",
+                                weight)
+    a_tot, a_cnt = _side_shares(actual, value, actual_keys, edges, expected_keys, buckets, "a",
+                                weight)
     grid = a_tot.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     g = (grid.join(a_cnt, actual_keys + ["bucket"], "left")
          .join(e_cnt, expected_keys + ["bucket"], "left")

@@ -215,3 +215,48 @@ def rows_per_key(df: DataFrame, key: str) -> DataFrame:
     """Distinct rows with ``rows`` = number of different rows sharing the key."""
     distinct_rows = df.dropDuplicates()
     return distinct_rows.withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy(key)))
+
+
+def slot_aggregates(max_period: int = MAX_PERIOD) -> list[Column]:
+    """Per-user aggregates that keep one mergeable slot per period.
+
+    For every period k and field f: the row count ``n_k``, the non-null count,
+    the minimum and the maximum.  They merge across partial inputs (map-side
+    combine, streaming state), and :func:`histories_from_slots` turns them
+    into the same histories as :func:`user_histories`.
+    """
+    aggs = []
+    for k in range(max_period + 1):
+        at = F.col("month_idx") == k
+        aggs.append(F.count_if(at).alias(f"n_{k}"))
+        for f in ("bill_amt", "pay_amt", "is_default"):
+            v = F.when(at, F.col(f))
+            aggs += [F.count(v).alias(f"c_{f}_{k}"), F.min(v).alias(f"lo_{f}_{k}"),
+                     F.max(v).alias(f"hi_{f}_{k}")]
+    return aggs
+
+
+def histories_from_slots(slots: DataFrame, max_period: int = MAX_PERIOD) -> DataFrame:
+    """Histories (see :func:`user_histories`) from per-user slot aggregates."""
+    def same(f, k):
+        c, n = F.col(f"c_{f}_{k}"), F.col(f"n_{k}")
+        return (c == 0) | ((c == n) & (F.col(f"lo_{f}_{k}") == F.col(f"hi_{f}_{k}")))
+
+    ks = range(max_period + 1)
+    present = {k: F.col(f"n_{k}") > 0 for k in ks}
+    single = [~present[k] | (same("bill_amt", k) & same("pay_amt", k) & same("is_default", k))
+              for k in ks]
+    clean = single[0]
+    for s in single[1:]:
+        clean = clean & s
+    mask = F.lit(0)
+    for k in ks:
+        mask = mask + F.when(present[k], F.lit(1 << k)).otherwise(F.lit(0))
+    as_of = F.greatest(*[F.when(present[k], F.lit(k)) for k in ks])
+    first = F.coalesce(*[F.when(F.col(f"c_is_default_{k}") > 0, F.col(f"hi_is_default_{k}"))
+                         for k in ks])
+    cols = [F.col("user_id"), clean.alias("clean"), mask.alias("period_mask"),
+            as_of.alias("as_of_period"), first.alias("first_label")]
+    cols += [F.col(f"lo_bill_amt_{k}").alias(f"bill_m{k}") for k in ks]
+    cols += [F.col(f"lo_pay_amt_{k}").alias(f"pay_m{k}") for k in ks]
+    return slots.select(*cols)
