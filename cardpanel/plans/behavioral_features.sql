@@ -17,8 +17,8 @@ WITH v AS (
   SELECT id, max(limit_bal) AS limit_bal FROM accounts GROUP BY id
 ), dense AS (
   SELECT u.user_id, a.pos, a.n,
-         CASE WHEN p.bill_amt IS NULL OR isnan(p.bill_amt) THEN 0.0 ELSE p.bill_amt END AS bill,
-         CASE WHEN p.pay_amt IS NULL OR isnan(p.pay_amt) THEN 0.0 ELSE p.pay_amt END AS pay
+         CASE WHEN p.bill_amt IS NULL OR (CAST(p.bill_amt AS VARCHAR) IN ('nan', '-nan')) THEN 0.0 ELSE p.bill_amt END AS bill,
+         CASE WHEN p.pay_amt IS NULL OR (CAST(p.pay_amt AS VARCHAR) IN ('nan', '-nan')) THEN 0.0 ELSE p.pay_amt END AS pay
   FROM users u CROSS JOIN axis a
   LEFT JOIN p ON p.user_id = u.user_id AND p.month_idx = a.m
 ), flagged AS (
@@ -26,7 +26,7 @@ WITH v AS (
          pay / NULLIF(bill + 1.0, 0.0) AS raw_ratio
   FROM dense
 ), ratio AS (
-  SELECT *, CASE WHEN raw_ratio IS NULL OR isnan(raw_ratio) OR isinf(raw_ratio) THEN 0.0
+  SELECT *, CASE WHEN raw_ratio IS NULL OR (CAST(raw_ratio AS VARCHAR) IN ('nan', '-nan')) OR isinf(raw_ratio) THEN 0.0
                  ELSE raw_ratio END AS r,
          pos - row_number() OVER (PARTITION BY user_id, late ORDER BY pos) AS island
   FROM flagged

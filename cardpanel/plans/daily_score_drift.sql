@@ -1,7 +1,7 @@
 -- Daily PSI of live scores against all training scores per model.
 WITH s AS (
   SELECT model_version, sample, scored_at, probability AS v FROM score_log
-  WHERE probability IS NOT NULL AND NOT isnan(probability)
+  WHERE probability IS NOT NULL AND NOT (CAST(probability AS VARCHAR) IN ('nan', '-nan'))
 ), e AS (SELECT model_version AS g, v FROM s WHERE sample = 'train'),
 a AS (SELECT model_version AS g, CAST(scored_at AS DATE) AS day, v FROM s WHERE sample = 'live'),
 edges AS (

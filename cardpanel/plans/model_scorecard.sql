@@ -4,7 +4,7 @@ live AS (
   SELECT model_version, psi AS live_psi FROM (
     WITH s AS (
       SELECT model_version, sample, probability AS v FROM score_log
-      WHERE probability IS NOT NULL AND NOT isnan(probability)
+      WHERE probability IS NOT NULL AND NOT (CAST(probability AS VARCHAR) IN ('nan', '-nan'))
     ), e AS (SELECT model_version AS g, v FROM s WHERE sample = 'train'),
     a AS (SELECT model_version AS g, v FROM s WHERE sample = 'live'),
     edges AS (

@@ -6,6 +6,6 @@ WITH v AS (
   SELECT DISTINCT user_id FROM v GROUP BY user_id, month_idx HAVING count(*) > 1
 )
 SELECT user_id, CAST(month_idx AS INTEGER) AS month_idx, bill_amt,
-       avg(CASE WHEN isnan(bill_amt) THEN NULL ELSE bill_amt END) OVER (
+       avg(CASE WHEN (CAST(bill_amt AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE bill_amt END) OVER (
          PARTITION BY user_id ORDER BY month_idx ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling_mean
 FROM v WHERE user_id NOT IN (SELECT user_id FROM bad)

@@ -6,8 +6,8 @@ WITH v AS (
   SELECT DISTINCT user_id FROM v GROUP BY user_id, month_idx HAVING count(*) > 1
 ), w AS (
   SELECT user_id, month_idx, bill_amt,
-         count(CASE WHEN isnan(bill_amt) THEN NULL ELSE bill_amt END) OVER fr AS n,
-         avg(CASE WHEN isnan(bill_amt) THEN NULL ELSE bill_amt END) OVER fr AS m
+         count(CASE WHEN (CAST(bill_amt AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE bill_amt END) OVER fr AS n,
+         avg(CASE WHEN (CAST(bill_amt AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE bill_amt END) OVER fr AS m
   FROM v WHERE user_id NOT IN (SELECT user_id FROM bad)
   WINDOW fr AS (PARTITION BY user_id ORDER BY month_idx ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 )

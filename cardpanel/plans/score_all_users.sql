@@ -5,10 +5,10 @@ v AS (
   FROM statements WHERE month_idx BETWEEN 0 AND 11
 ), m AS (
   SELECT user_id,
-         coalesce(avg(CASE WHEN isnan(bill_amt) THEN NULL ELSE bill_amt END), 0) AS m1,
-         coalesce(max(CASE WHEN isnan(bill_amt) THEN NULL ELSE bill_amt END), 0) AS m2,
-         coalesce(avg(CASE WHEN isnan(pay_amt) THEN NULL ELSE pay_amt END), 0) AS m3,
-         coalesce(sum(CASE WHEN isnan(pay_amt) THEN NULL ELSE pay_amt END), 0) AS m4
+         coalesce(avg(CASE WHEN (CAST(bill_amt AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE bill_amt END), 0) AS m1,
+         coalesce(max(CASE WHEN (CAST(bill_amt AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE bill_amt END), 0) AS m2,
+         coalesce(avg(CASE WHEN (CAST(pay_amt AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE pay_amt END), 0) AS m3,
+         coalesce(sum(CASE WHEN (CAST(pay_amt AS VARCHAR) IN ('nan', '-nan')) THEN NULL ELSE pay_amt END), 0) AS m4
   FROM v GROUP BY user_id
 ), s AS (
   SELECT f.user_id, 1.0 / (1.0 + exp(-(

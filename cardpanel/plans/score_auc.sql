@@ -1,7 +1,7 @@
 -- Mann-Whitney ROC-AUC per model and sample, with average ranks for ties.
 WITH s AS (
   SELECT model_version, sample, probability AS p, outcome FROM score_log
-  WHERE probability IS NOT NULL AND NOT isnan(probability) AND outcome IS NOT NULL
+  WHERE probability IS NOT NULL AND NOT (CAST(probability AS VARCHAR) IN ('nan', '-nan')) AND outcome IS NOT NULL
 ), r AS (
   SELECT *, rank() OVER (PARTITION BY model_version, sample ORDER BY p)
             + (count(*) OVER (PARTITION BY model_version, sample, p) - 1) / 2.0 AS rk

@@ -1,7 +1,7 @@
 -- PSI of live against training scores on ten equal-width percent buckets.
 WITH s AS (
   SELECT model_version AS g, sample, probability * 100 AS v FROM score_log
-  WHERE probability IS NOT NULL AND NOT isnan(probability)
+  WHERE probability IS NOT NULL AND NOT (CAST(probability AS VARCHAR) IN ('nan', '-nan'))
 ), e AS (SELECT g, v, CASE WHEN v >= 0 AND v <= 100 THEN least(CAST(floor(v / 10) AS INTEGER), 9) END AS b
          FROM s WHERE sample = 'train'),
 a AS (SELECT g, v, CASE WHEN v >= 0 AND v <= 100 THEN least(CAST(floor(v / 10) AS INTEGER), 9) END AS b

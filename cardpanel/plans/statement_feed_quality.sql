@@ -10,9 +10,9 @@ SELECT * FROM (VALUES
   ('conflicting_pairs', (SELECT count(*) FROM (SELECT user_id, month_idx FROM valid
                          GROUP BY 1, 2 HAVING count(*) > 1))),
   ('null_bill', (SELECT count(*) FROM s WHERE bill_amt IS NULL)),
-  ('nan_bill', (SELECT count(*) FROM s WHERE isnan(bill_amt))),
+  ('nan_bill', (SELECT count(*) FROM s WHERE (CAST(bill_amt AS VARCHAR) IN ('nan', '-nan')))),
   ('null_pay', (SELECT count(*) FROM s WHERE pay_amt IS NULL)),
-  ('nan_pay', (SELECT count(*) FROM s WHERE isnan(pay_amt))),
+  ('nan_pay', (SELECT count(*) FROM s WHERE (CAST(pay_amt AS VARCHAR) IN ('nan', '-nan')))),
   ('null_label_rows', (SELECT count(*) FROM s WHERE is_default IS NULL)),
   ('conflicting_label_users', (SELECT count(*) FROM lab WHERE lo = 0 AND hi = 1)),
   ('users', (SELECT count(DISTINCT user_id) FROM s))

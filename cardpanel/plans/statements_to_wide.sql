@@ -5,8 +5,8 @@ WITH v AS (
 ), bad AS (
   SELECT DISTINCT user_id FROM v GROUP BY user_id, month_idx HAVING count(*) > 1
 ), p AS (
-  SELECT *, CASE WHEN bill_amt IS NULL OR isnan(bill_amt) THEN 0.0 ELSE bill_amt END AS b,
-            CASE WHEN pay_amt IS NULL OR isnan(pay_amt) THEN 0.0 ELSE pay_amt END AS q
+  SELECT *, CASE WHEN bill_amt IS NULL OR (CAST(bill_amt AS VARCHAR) IN ('nan', '-nan')) THEN 0.0 ELSE bill_amt END AS b,
+            CASE WHEN pay_amt IS NULL OR (CAST(pay_amt AS VARCHAR) IN ('nan', '-nan')) THEN 0.0 ELSE pay_amt END AS q
   FROM v WHERE user_id NOT IN (SELECT user_id FROM bad)
 ), lab AS (
   SELECT user_id, arg_min(is_default, month_idx) AS is_default
