@@ -71,14 +71,21 @@ def lookup_miss_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.count_distinct("user_id").alias("distinct_ids"))
 
 
-def top_requested_users(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_requested_users(spark: SparkSession, data_dir: str, k: int = 10,
+                        slices: int = 64) -> DataFrame:
     """The ``k`` most requested ids per day (ties by id), a top-k report."""
     req = unique_requests(spark, data_dir).where(
         F.col("user_id").isNotNull() & (F.col("user_id") != ""))
     counts = req.groupBy(F.to_date("received_at").alias("day"), "user_id") \
         .agg(F.count(F.lit(1)).alias("requests"))
-    w = Window.partitionBy("day").orderBy(F.col("requests").desc(), F.col("user_id"))
-    return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    order = [F.col("requests").desc(), F.col("user_id")]
+    # Exact two-stage top-k: the day's top k lies within the union of the top k
+    # of each id-hash slice, so no task ranks a whole day's ids.
+    slice_ = F.pmod(F.xxhash64("user_id"), F.lit(slices))
+    local = Window.partitionBy("day", slice_).orderBy(*order)
+    candidates = counts.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
+    w = Window.partitionBy("day").orderBy(*order)
+    return (candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("day", "rank", "user_id", "requests"))
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "cardpanel", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs rely on.
 
     Adaptive execution stays on so that shuffle partitions are coalesced and
@@ -27,6 +28,8 @@ def build_session(app_name: str = "cardpanel", master: str | None = None,
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return builder.getOrCreate()
 
 

@@ -8,7 +8,6 @@ import os
 from datetime import date, datetime
 
 import duckdb
-import pandas as pd
 
 TABLES = ["accounts", "statements", "feature_updates", "online_records", "loan_requests",
           "score_log", "model_weights", "orders", "customer", "events"]

@@ -60,3 +60,12 @@ def test_job_matches_sql(spark, sf_small, con, name):
 def test_job_matches_sql_smallest_scale(spark, sf_tiny, name):
     problems = compare_query(JOBS[name](spark, sf_tiny), duck(sf_tiny), reference_sql(name))
     assert not problems, problems
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql_on_odd_rows(spark, name):
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    problems = compare_query(JOBS[name](spark, odd), duck(odd), reference_sql(name))
+    assert not problems, problems
