@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardpanel.functions.columns import (CRITICAL_SHARE, DEFAULT_LIMIT, LATE_TOLERANCE,
                                          RATIO_EPSILON, present_or_zero)
+from cardpanel.session import materialize
 from cardpanel.operators.panel import (MAX_PERIOD, axis_array, axis_mask, clean_histories,
                                        statement_cells, valid_periods)
 
@@ -92,7 +93,7 @@ def behavioral_features(statements: DataFrame, accounts: DataFrame,
     the user (after a map-side fold of each cycle), the limits once on the
     account id; the join then needs no further exchange.
     """
-    hist = clean_histories(statements, max_period)
+    hist = materialize(clean_histories(statements, max_period), "histories")
     hist = attach_limit(hist, account_limits(accounts))
     out = behavioral_columns(hist, axis_mask(hist), max_period, **params)
     return out.select(*FEATURE_COLUMNS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardpanel.operators import features as feat
 from cardpanel.operators.panel import (MAX_PERIOD, PERIODS, axis_mask, clean_histories,
                                        statement_cells)
+from cardpanel.session import materialize
 from cardpanel.sources.tables import read_table
 
 
@@ -34,7 +35,7 @@ def features_with_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
     users.
     """
     statements, accounts = _inputs(spark, data_dir)
-    hist = clean_histories(statements)
+    hist = materialize(clean_histories(statements), "histories")
     hist = feat.attach_limit(hist, feat.account_limits(accounts))
     out = feat.behavioral_columns(hist, axis_mask(hist))
     out = feat.history_magnitudes(out)

@@ -54,3 +54,16 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one run."""
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Used where one intermediate feeds two plans (a table and a scalar subquery
+    over it), so upstream shuffles run once; the written table also cuts the
+    lineage, so a lost executor does not send work back to the source scan.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
