@@ -9,6 +9,8 @@ twelve cells; nothing leaves the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,18 @@ def _dense(prefix: str, axis: Column, max_period: int) -> Column:
     return F.transform(axis, lambda m: F.get(values, m))
 
 
+def trailing_periods(histories: DataFrame, periods: Sequence[int], n: int = 3,
+                     prefix: str = "bill") -> DataFrame:
+    """The last ``n`` periods of the axis ``periods`` as an array, gaps and missing as 0.
+
+    The periods are sliced on the driver (a short list), so an axis shorter
+    than ``n`` simply gives a shorter array.
+    """
+    last = sorted(periods)[-n:]
+    return histories.withColumn(f"{prefix}_last{n}",
+                                F.array(*[present_or_zero(f"{prefix}_m{k}") for k in last]))
+
+
 def behavioral_columns(histories: DataFrame, mask: Column, max_period: int = MAX_PERIOD,
                        tolerance: float = LATE_TOLERANCE, epsilon: float = RATIO_EPSILON,
                        share: float = CRITICAL_SHARE) -> DataFrame:

@@ -97,3 +97,10 @@ def test_slot_state_equals_cell_histories(spark):
     norm = lambda rs: sorted(tuple("nan" if isinstance(v, float) and math.isnan(v) else v
                                    for v in r) for r in rs)
     assert norm(a.select(cols).collect()) == norm(b.select(cols).collect())
+
+
+def test_trailing_periods_shorter_axis(spark):
+    from cardpanel.operators.features import trailing_periods
+    df = clean_histories(statements(spark, [(1, 0, 5.0, 1.0, 0), (1, 2, math.nan, 1.0, 0)]))
+    row = trailing_periods(df, [0, 2], 3).first()
+    assert row["bill_last3"] == [5.0, 0.0]
