@@ -36,15 +36,18 @@ def build_session(app_name: str = "cardpanel", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Reads the session's checkpoint folder (``spark.checkpoint.dir``); only when
-    none is configured (local runs and tests) is a fresh scratch folder made
-    and registered, so later calls in the same session share it.
+    Reads the session's checkpoint folder (``spark.checkpoint.dir``).  Only a
+    local-mode session without one (development runs, tests) gets a fresh
+    scratch folder, registered so later calls share it; on a cluster the
+    setting is required, since a machine-local folder is not shared.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
         if not base:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
             base = tempfile.mkdtemp(prefix="cardpanel-")
         sc.setCheckpointDir(base)
         base = sc.getCheckpointDir() or base
