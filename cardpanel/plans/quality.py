@@ -49,11 +49,20 @@ def feature_update_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     instants = (upd.groupBy("user_id", "as_of_period", "published_at").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1).select("user_id", "as_of_period").distinct())
     # Late: an earlier publication of the same user already carried a newer period.
-    per_instant = upd.groupBy("user_id", "published_at").agg(F.max("as_of_period").alias("p"))
-    w = Window.partitionBy("user_id").orderBy("published_at") \
+    # The running maximum is split by day: within a (user, day) partition for
+    # the same day, plus the maximum of earlier days from a small per-day
+    # table, so a hot user's publications are not ordered in one task.
+    per_instant = (upd.groupBy("user_id", "published_at").agg(F.max("as_of_period").alias("p"))
+                   .withColumn("day", F.to_date("published_at")))
+    same_day = Window.partitionBy("user_id", "day").orderBy("published_at") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_instant.withColumn("prior_max", F.max("p").over(w)).select(
-        "user_id", "published_at", "prior_max")
+    per_day = per_instant.groupBy("user_id", "day").agg(F.max("p").alias("dmax"))
+    earlier_days = Window.partitionBy("user_id").orderBy("day") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    per_day = per_day.withColumn("before", F.max("dmax").over(earlier_days)).drop("dmax")
+    prior = (per_instant.withColumn("today", F.max("p").over(same_day))
+             .join(per_day, ["user_id", "day"], "inner")
+             .select("user_id", "published_at", F.greatest("today", "before").alias("prior_max")))
     late = (upd.join(prior, ["user_id", "published_at"], "inner")
             .select(F.count_if(F.col("as_of_period") < F.col("prior_max"))).scalar())
     head = upd.agg(
