@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardpanel.functions.columns import psi_status
+from cardpanel.operators.quantiles import exact_quantiles
 
 ZERO_SHARE = 0.0001
 EDGE_DECIMALS = 10
@@ -35,16 +36,14 @@ def quantile_edges(expected: DataFrame, value: str, keys: Sequence[str], buckets
     """Exact interpolated percentile edges of ``value`` per group.
 
     ``weight`` names an integral count column when rows are pre-aggregated
-    ``(value, count)`` pairs.  Exact percentiles buffer each group's distinct
-    values; use :func:`approx_quantile_edges` when those are unbounded.
+    ``(value, count)`` pairs.  The percentiles are computed without gathering
+    a group in one task (:func:`cardpanel.operators.quantiles.exact_quantiles`).
     """
-    if weight is None:
-        edges = F.percentile(F.col(value), _fractions(buckets))
-    else:
-        edges = F.percentile(F.col(value), _fractions(buckets), F.col(weight))
+    fractions = [i / buckets for i in range(buckets + 1)]
+    edges = exact_quantiles(expected, value, keys, fractions, weight=weight, out="edges")
     if decimals is not None:
-        edges = F.transform(edges, lambda e: F.round(e, decimals))
-    return expected.groupBy(*keys).agg(edges.alias("edges"))
+        edges = edges.withColumn("edges", F.transform("edges", lambda e: F.round(e, decimals)))
+    return edges
 
 
 def approx_quantile_edges(expected: DataFrame, value: str, keys: Sequence[str],

@@ -2,8 +2,8 @@
 class shares, per-row statistics, box-plot numbers and correlations.
 
 Per-column statistics are computed on a long ``(column, value)`` view grouped
-by column, so the final aggregation of each column runs in its own task
-instead of one task holding every column's buffers.
+by column; exact quartiles use the distributed percentile of
+:mod:`cardpanel.operators.quantiles`, so no task holds a column's values.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardpanel.operators.quantiles import exact_quantiles
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -24,11 +26,14 @@ def long_values(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
         for c in cols])))
 
 
-def _summary(values: DataFrame, quartiles: Column) -> DataFrame:
+def _summary(values: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     v = F.col("value")
-    q = values.groupBy("column").agg(
+    base = values.groupBy("column").agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), quartiles.alias("_q"), F.max(v).alias("max"))
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    if quartiles is None:
+        quartiles = exact_quantiles(values, "value", ["column"], QUARTILES, out="_q")
+    q = base.join(quartiles, "column", "left")
     return q.select("column", "count", "mean", "std", "min",
                     F.get("_q", 0).alias("p25"), F.get("_q", 1).alias("p50"),
                     F.get("_q", 2).alias("p75"), "max")
@@ -36,15 +41,16 @@ def _summary(values: DataFrame, quartiles: Column) -> DataFrame:
 
 def describe_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles and max per column."""
-    quart = F.percentile(F.col("value"), F.array(*[F.lit(x) for x in QUARTILES]))
-    return _summary(long_values(df, cols), quart)
+    return _summary(long_values(df, cols))
 
 
 def approx_describe_columns(df: DataFrame, cols: Sequence[str] | None = None,
                             accuracy: int = 10000) -> DataFrame:
     """As :func:`describe_columns` with quartiles of bounded rank error (~1/accuracy)."""
-    quart = F.percentile_approx(F.col("value"), F.array(*[F.lit(x) for x in QUARTILES]), accuracy)
-    return _summary(long_values(df, cols), quart)
+    values = long_values(df, cols)
+    quart = values.groupBy("column").agg(F.percentile_approx(
+        F.col("value"), F.array(*[F.lit(x) for x in QUARTILES]), accuracy).alias("_q"))
+    return _summary(values, quart)
 
 
 def _missing(c: str, dtype: str) -> Column:
@@ -109,9 +115,8 @@ def row_stats(wide: DataFrame, bill_cols: Sequence[str], pay_cols: Sequence[str]
 def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """Quartiles, 1.5 x IQR whiskers and outlier count of ``value`` per ``by``."""
     rows = df.where(F.col(by).isNotNull() & F.col(value).isNotNull())
-    q = rows.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col(value), F.array(*[F.lit(x) for x in QUARTILES])).alias("_q"))
+    n = rows.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
+    q = n.join(exact_quantiles(rows, value, [by], QUARTILES, out="_q"), by, "inner")
     q = q.select(by, "n", F.get("_q", 0).alias("q1"), F.get("_q", 1).alias("median"),
                  F.get("_q", 2).alias("q3")).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
