@@ -131,7 +131,7 @@ def assert_valid_panel(report_row) -> None:
     bad = {k: report_row[k] for k in ("bad_period_rows", "bad_label_rows", "duplicate_keys")
            if report_row[k]}
     if bad:
-        raise ValueError(f"panel violates its contract: {bad}")
+        raise ValueError(f"panel breaks its rules: {bad}")
 
 
 def enforce_panel_schema(panel: DataFrame) -> DataFrame:
