@@ -64,18 +64,6 @@ def bucket_index(value: Column, edges: Column, buckets: int) -> Column:
     return F.when(inside, idx)
 
 
-def _side_shares(df: DataFrame, value: str, keys: Sequence[str], edges: DataFrame,
-                 edge_keys: Sequence[str], buckets: int, prefix: str,
-                 weight: str | None = None) -> tuple[DataFrame, DataFrame]:
-    j = df.join(edges, list(edge_keys), "inner")
-    j = j.withColumn("bucket", bucket_index(F.col(value), F.col("edges"), buckets))
-    n = F.count(F.lit(1)) if weight is None else F.sum(F.col(weight))
-    totals = df.groupBy(*keys).agg(n.alias(f"{prefix}_n"))
-    counts = (j.where(F.col("bucket").isNotNull())
-              .groupBy(*keys, "bucket").agg(n.alias(f"{prefix}_cnt")))
-    return totals, counts
-
-
 def psi_by_group(expected: DataFrame, actual: DataFrame, value: str,
                  expected_keys: Sequence[str], actual_keys: Sequence[str] | None = None,
                  buckets: int = 10, edges: DataFrame | None = None,
@@ -88,6 +76,10 @@ def psi_by_group(expected: DataFrame, actual: DataFrame, value: str,
     group that has at least one value: keys, ``actual_rows``,
     ``expected_rows`` and ``psi`` (null when the group has no expected values).
     With ``weight``, both sides are ``(value, count)`` rows of that count column.
+
+    Both sides are tagged, unioned, bucketed against the edges and counted in
+    a single aggregation (totals include values outside the edges); every
+    later step works on that small count table.
     """
     expected_keys = list(expected_keys)
     actual_keys = list(actual_keys) if actual_keys is not None else list(expected_keys)
@@ -101,10 +93,25 @@ def psi_by_group(expected: DataFrame, actual: DataFrame, value: str,
         return out.drop("_all")
     if edges is None:
         edges = quantile_edges(expected, value, expected_keys, buckets, weight=weight)
-    e_tot, e_cnt = _side_shares(expected, value, expected_keys, edges, expected_keys, buckets, "e",
-                                weight)
-    a_tot, a_cnt = _side_shares(actual, value, actual_keys, edges, expected_keys, buckets, "a",
-                                weight)
+    extra = [k for k in actual_keys if k not in expected_keys]
+    w = (F.col(weight) if weight else F.lit(1)).cast("long").alias("_w")
+    e = expected.select(*expected_keys,
+                        *[F.lit(None).cast(actual.schema[k].dataType).alias(k) for k in extra],
+                        F.col(value).alias("_v"), w, F.lit("e").alias("_side"))
+    a = actual.select(*expected_keys, *extra, F.col(value).alias("_v"), w, F.lit("a").alias("_side"))
+    both = e.unionByName(a).join(edges, expected_keys, "left")
+    both = both.withColumn("bucket", bucket_index(F.col("_v"), F.col("edges"), buckets))
+    counts = both.groupBy(*actual_keys, "_side", "bucket").agg(F.sum("_w").alias("_c"))
+
+    side = F.col("_side")
+    totals = counts.groupBy(*actual_keys, "_side").agg(F.sum("_c").alias("_n"))
+    e_tot = totals.where(side == "e").select(*expected_keys, F.col("_n").alias("e_n"))
+    a_tot = totals.where(side == "a").select(*actual_keys, F.col("_n").alias("a_n"))
+    inside = F.col("bucket").isNotNull()
+    e_cnt = counts.where((side == "e") & inside).select(*expected_keys, "bucket",
+                                                         F.col("_c").alias("e_cnt"))
+    a_cnt = counts.where((side == "a") & inside).select(*actual_keys, "bucket",
+                                                         F.col("_c").alias("a_cnt"))
     grid = a_tot.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
     g = (grid.join(a_cnt, actual_keys + ["bucket"], "left")
          .join(e_cnt, expected_keys + ["bucket"], "left")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardpanel.functions.columns import psi_status
 from cardpanel.operators import drift, metrics
+from cardpanel.session import materialize
 from cardpanel.sources.tables import read_table
 
 BEHAVIOR_FEATURES = ["feat_max_late_streak", "feat_pay_velocity", "critical_utilization_count"]
@@ -21,6 +22,21 @@ def scored_rows(score_log: DataFrame, sample: str) -> DataFrame:
     return drift.drop_missing(score_log.where(F.col("sample") == sample), "probability")
 
 
+def value_counts(df: DataFrame, keys, value: str = "probability") -> DataFrame:
+    """Rows folded to ``(keys..., value, n)`` and written once to the shared folder.
+
+    A drift check reads its samples in many branches (percentile edges, bucket
+    counts, totals); they all read this small table, so the log is scanned
+    and shuffled once.
+    """
+    return materialize(df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n")), "value-counts")
+
+
+def _scored_counts(log: DataFrame, extra=()) -> DataFrame:
+    usable = drift.drop_missing(log, "probability")
+    return value_counts(usable, ["model_version", "sample", *extra])
+
+
 def _models(score_log: DataFrame) -> DataFrame:
     return score_log.select("model_version").distinct()
 
@@ -28,8 +44,9 @@ def _models(score_log: DataFrame) -> DataFrame:
 def model_stability_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of each model's test scores against its training scores, with status."""
     log = read_table(spark, data_dir, "score_log")
-    psi = drift.psi_by_group(scored_rows(log, "train"), scored_rows(log, "test"),
-                             "probability", ["model_version"])
+    c = _scored_counts(log)
+    psi = drift.psi_by_group(c.where(F.col("sample") == "train"), c.where(F.col("sample") == "test"),
+                             "probability", ["model_version"], weight="n")
     return (_models(log).join(psi.select("model_version", "psi"), "model_version", "left")
             .withColumn("status", psi_status("psi")))
 
@@ -37,9 +54,10 @@ def model_stability_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily PSI of each model's live scores against all of its training scores."""
     log = read_table(spark, data_dir, "score_log")
-    live = scored_rows(log, "live").withColumn("day", F.to_date("scored_at"))
-    psi = drift.psi_by_group(scored_rows(log, "train"), live, "probability",
-                             ["model_version"], ["model_version", "day"])
+    c = _scored_counts(log.where(F.col("sample").isin("train", "live")),
+                       [F.to_date("scored_at").alias("day")])
+    psi = drift.psi_by_group(c.where(F.col("sample") == "train"), c.where(F.col("sample") == "live"),
+                             "probability", ["model_version"], ["model_version", "day"], weight="n")
     return psi.select("model_version", "day", F.col("actual_rows").alias("rows"), "psi",
                       psi_status("psi").alias("status"))
 
@@ -51,12 +69,13 @@ def feature_drift_report(spark: SparkSession, data_dir: str,
     long = upd.select("published_at", F.inline(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
         for f in BEHAVIOR_FEATURES]))).where(F.col("value").isNotNull())
-    before = F.col("published_at") < F.lit(cutoff)
-    expected, actual = long.where(before), long.where(~before)
-    psi = drift.psi_by_group(expected, actual, "value", ["feature"])
+    c = value_counts(long.withColumn("_after", F.col("published_at") >= F.lit(cutoff)),
+                     ["feature", "_after"], "value")
+    expected, actual = c.where(~F.col("_after")), c.where(F.col("_after"))
+    psi = drift.psi_by_group(expected, actual, "value", ["feature"], weight="n")
     features = spark.createDataFrame([(f,) for f in BEHAVIOR_FEATURES], "feature string")
-    e_n = expected.groupBy("feature").agg(F.count(F.lit(1)).alias("expected_rows"))
-    a_n = actual.groupBy("feature").agg(F.count(F.lit(1)).alias("actual_rows"))
+    e_n = expected.groupBy("feature").agg(F.sum("n").alias("expected_rows"))
+    a_n = actual.groupBy("feature").agg(F.sum("n").alias("actual_rows"))
     return (features.join(e_n, "feature", "left").join(a_n, "feature", "left")
             .join(psi.select("feature", "psi"), "feature", "left")
             .select("feature", F.coalesce("expected_rows", F.lit(0)).alias("expected_rows"),
@@ -67,11 +86,11 @@ def feature_drift_report(spark: SparkSession, data_dir: str,
 def score_psi_fixed_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of live against training scores on ten equal-width percent buckets."""
     log = read_table(spark, data_dir, "score_log")
-    pct = F.col("probability") * 100
-    train = scored_rows(log, "train").withColumn("pct", pct)
-    live = scored_rows(log, "live").withColumn("pct", pct)
+    c = _scored_counts(log.where(F.col("sample").isin("train", "live"))) \
+        .withColumn("pct", F.col("probability") * 100)
     edges = _models(log).withColumn("edges", drift.fixed_edges(0.0, 100.0, 10))
-    psi = drift.psi_by_group(train, live, "pct", ["model_version"], edges=edges)
+    psi = drift.psi_by_group(c.where(F.col("sample") == "train"), c.where(F.col("sample") == "live"),
+                             "pct", ["model_version"], edges=edges, weight="n")
     return _models(log).join(psi.select("model_version", "psi"), "model_version", "left")
 
 
@@ -86,8 +105,9 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
                                           F.col("auc").alias("test_auc"))
     live = _test_auc(log, "live").select("model_version", F.col("n").alias("n_live_labelled"),
                                           F.col("auc").alias("live_auc"))
-    psi = drift.psi_by_group(scored_rows(log, "train"), scored_rows(log, "live"),
-                             "probability", ["model_version"])
+    c = _scored_counts(log.where(F.col("sample").isin("train", "live")))
+    psi = drift.psi_by_group(c.where(F.col("sample") == "train"), c.where(F.col("sample") == "live"),
+                             "probability", ["model_version"], weight="n")
     return (_models(log).join(test, "model_version", "left").join(live, "model_version", "left")
             .join(psi.select("model_version", F.col("psi").alias("live_psi")), "model_version", "left")
             .select("model_version", F.coalesce("n_test", F.lit(0)).alias("n_test"), "test_auc",

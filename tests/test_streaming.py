@@ -46,11 +46,18 @@ def test_behavioral_features_stream_with_restart(spark, sf_small):
     assert not same(got, want)
 
 
-def test_online_sync_stream(spark, sf_small):
+def test_online_sync_stream_with_restart(spark, sf_small):
     folder, names = split_table(os.path.join(sf_small, "feature_updates.parquet"), 3, reverse=True)
+    src = os.path.join(folder, "live")
+    os.makedirs(src)
     work = tempfile.mkdtemp(prefix="cardpanel-stream-work-")
-    got = jobs.run_online_sync(spark, folder, os.path.join(sf_small, "online_records.parquet"),
-                               f"{work}/out", f"{work}/ck", max_files=1)
+    store = os.path.join(sf_small, "online_records.parquet")
+    for upto in (1, 3):  # stop after the first file, restart on the same checkpoint
+        for n in names[:upto]:
+            t = os.path.join(src, os.path.basename(n))
+            if not os.path.exists(t):
+                os.link(n, t)
+        got = jobs.run_online_sync(spark, src, store, f"{work}/out", f"{work}/ck", max_files=1)
     want = serving.online_store_sync(spark, sf_small)
     assert not same(got, want)
 
