@@ -88,8 +88,8 @@ def class_distribution(df: DataFrame, label: str) -> DataFrame:
 
 
 def _present(cols: Sequence[str]) -> Column:
-    return F.filter(F.array(*[F.col(c).cast("double") for c in cols]),
-                    lambda x: x.isNotNull() & ~F.isnan(x))
+    """The row's non-null values of ``cols`` (a NaN is a value and propagates)."""
+    return F.filter(F.array(*[F.col(c).cast("double") for c in cols]), lambda x: x.isNotNull())
 
 
 def array_mean(arr: Column) -> Column:
