@@ -110,3 +110,22 @@ def test_lookup_status(spark):
                                 "request_id long, user_id string")
     got = {r["request_id"]: r["status"] for r in st.lookup(req, store).collect()}
     assert got == {1: 200, 2: 404, 3: 400, 4: 400, 5: 404}
+
+
+def test_psi_null_without_expected_values_and_daily_groups(spark):
+    expected = spark.createDataFrame([("m", 0.1), ("m", 0.2), ("m", 0.3)], "g string, v double")
+    actual = spark.createDataFrame([("m", "d1", 0.1), ("m", "d2", 0.3), ("x", "d1", 0.5)],
+                                   "g string, day string, v double")
+    out = {(r["g"], r["day"]): r for r in
+           drift.psi_by_group(expected, actual, "v", ["g"], ["g", "day"]).collect()}
+    assert out[("x", "d1")]["psi"] is None and out[("x", "d1")]["actual_rows"] == 1
+    assert out[("m", "d1")]["expected_rows"] == 3 and out[("m", "d1")]["psi"] > 0
+
+
+def test_fixed_width_buckets_hold_the_upper_edge(spark):
+    edges = spark.createDataFrame([("m",)], "g string").withColumn("edges", drift.fixed_edges(0.0, 100.0, 10))
+    vals = spark.createDataFrame([("m", 0.0), ("m", 9.99), ("m", 10.0), ("m", 100.0), ("m", 100.5), ("m", -1.0)],
+                                 "g string, v double")
+    got = dict(vals.join(edges, "g").select(
+        "v", drift.bucket_index(F.col("v"), F.col("edges"), 10).alias("b")).collect())
+    assert got == {0.0: 0, 9.99: 0, 10.0: 1, 100.0: 9, 100.5: None, -1.0: None}
