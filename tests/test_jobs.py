@@ -40,9 +40,12 @@ def test_ingest_from_delimited_sheet(spark, sf_tiny):
     banner.unionByName(header).unionByName(body).coalesce(1).write.option("header", "false") \
         .csv(f"{work}/sheet")
     ingest_sheet(spark, f"{work}/sheet", f"{work}/out", csv=True)
-    got = spark.read.parquet(f"{work}/out/panel")
+    got = sorted(spark.read.parquet(f"{work}/out/panel").collect())
     want = ingest.ingest_account_sheet(spark, sf_tiny)
-    assert sorted(got.collect()) == sorted(want.collect())
+    assert got == sorted(want.collect())
+    # A rerun overwrites the output with the same rows.
+    ingest_sheet(spark, f"{work}/sheet", f"{work}/out", csv=True)
+    assert sorted(spark.read.parquet(f"{work}/out/panel").collect()) == got
 
 
 def test_csv_round_trip(spark):
