@@ -5,12 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpanel.llm import byte_pairs, decontamination, near_duplicates, quality_classifier, toxicity
+from cardpanel.llm import (byte_pairs, decontamination, html_text, licences, near_duplicates, quality_classifier,
+                           quality_rules as rules, toxicity, url_filter, warc)
+from cardpanel.session import materialize
 
 #: A document is contaminated if at least one word in so many stands in a benchmark passage.
 CONTAMINATED_ONE_IN = 20
 #: One label in four is never learned from: those whose id has this remainder.
 FOLDS, HELD_OUT = 4, 2
+#: Hosts with a path whose pages, and those of their subdomains, are allowed or blocked.
+ALLOWED_URLS = ["com/", "www.example.com/en/"]
+BLOCKED_URLS = ["example.com/en/", "net/es/", "net/fr/"]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +62,35 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality_classifier.fit_quality(documents, table(spark, folder, "labels"), ~held_out())
     return quality_classifier.score_quality(documents, model).select(
         "doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = table(spark, folder, "pages")
+    return html_text.extract_text(pages, html_text.fit_extractor(pages)).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and by which rule."""
+    return url_filter.judge_urls(table(spark, folder, "pages"), ALLOWED_URLS, BLOCKED_URLS).select(
+        "page_id", "host", "path", "rule", "verdict")
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in each document: their licences in order of name, and the notices themselves."""
+    found = licences.find_notices(table(spark, folder, "documents"))
+    return found.select("doc_id", F.array_sort(F.array_distinct("notices.licence")).alias("licences"), "notices")
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, distances to the language and verdict of the quality rules per document."""
+    return rules.judge_quality(table(spark, folder, "documents"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to archives, read these back and list their records."""
+    pages = table(spark, folder, "pages")
+    kind = pages.schema["page_id"].dataType
+    records = warc.read_bundles(materialize(warc.write_bundles(pages), "archives"), payloads=False)
+    return records.select(F.col("page_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").cast(kind).alias("refers_to"))

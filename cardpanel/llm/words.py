@@ -18,16 +18,16 @@ BLOCK_BYTES = 1 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
 
-def _byte_set(members: bytes) -> np.ndarray:
+def byte_set(members: bytes) -> np.ndarray:
     table = np.zeros(256, bool)
     table[list(members)] = True
     return table
 
 
 #: Words end at ASCII white space only.
-SPACED = ~_byte_set(WHITE_SPACE)
+SPACED = ~byte_set(WHITE_SPACE)
 #: Words are runs of digits, ASCII letters and non-ASCII characters.
-ALPHANUMERIC = _byte_set(bytes(range(0x30, 0x3A)) + bytes(range(0x41, 0x5B))
+ALPHANUMERIC = byte_set(bytes(range(0x30, 0x3A)) + bytes(range(0x41, 0x5B))
                          + bytes(range(0x61, 0x7B)) + bytes(range(0x80, 0x100)))
 #: Lower-cases A to Z and leaves every other byte.
 FOLD = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], np.uint8)
