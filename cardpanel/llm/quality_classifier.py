@@ -20,7 +20,7 @@ from cardpanel.llm.rows import beside_id
 from cardpanel.llm.samples import labelled_texts
 
 #: Labelled documents to learn from, of each class at most.
-SAMPLE_PER_CLASS = 2500
+SAMPLE_PER_CLASS = 1200
 BUCKETS = 1 << 16
 DIMENSIONS = 8
 #: Lengths in bytes of the character runs.

@@ -21,7 +21,7 @@ from cardpanel.llm.rows import beside_id
 from cardpanel.llm.samples import labelled_texts
 
 #: Labelled documents to learn from, of each class at most.
-SAMPLE_PER_CLASS = 3000
+SAMPLE_PER_CLASS = 1200
 #: Lengths in bytes of the word beginnings that are terms.
 BEGINNINGS = (4, 5, 6)
 #: Toxic texts without a better term that a new one must mark, by number and by share, and how many
@@ -54,10 +54,8 @@ def _terms(run: W.Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _marks(terms: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Terms that mark toxic texts: again and again the one with most texts that have none so far."""
+    """Terms that mark toxic texts, from the distinct terms of each text: again and again the one with most texts that have none so far."""
     known, place = np.unique(terms, return_inverse=True)
-    pairs = np.unique(text * len(known) + place)
-    text, place = pairs // len(known), pairs % len(known)
     n_toxic, n_clean = toxic.sum(), (~toxic).sum()
     held = toxic[text]
     clean = np.bincount(place[~held], minlength=len(known)) / n_clean
@@ -115,12 +113,14 @@ def fit_severity(documents: DataFrame, labels: DataFrame) -> SeverityModel:
             for run in W.texts(batch["text"]):
                 terms, text = _terms(run)
                 cuts = np.searchsorted(text, np.arange(len(run) + 1))  # terms stand in the order of their texts
+                found = [np.unique(terms[a:b], return_counts=True) for a, b in zip(cuts, cuts[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([terms[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                     batch["label"].slice(run.first, len(run))], ["terms", "label"])
+                    [pa.array([t.tobytes() for t, _ in found], pa.binary()),
+                     pa.array([np.minimum(c, 255).astype(np.uint8).tobytes() for _, c in found], pa.binary()),
+                     batch["label"].slice(run.first, len(run))], ["terms", "counts", "label"])
 
     rows = labelled_texts(documents, labels, "toxic", SAMPLE_PER_CLASS).mapInArrow(
-        collect, "terms binary, label int").toArrow().to_pylist()
+        collect, "terms binary, counts binary, label int").toArrow().to_pylist()
     rows = list({r["terms"]: r for r in rows}.values())  # copies teach nothing new
     toxic = np.array([r["label"] == 1 for r in rows], bool)
     if not toxic.any() or toxic.all():
@@ -131,7 +131,8 @@ def fit_severity(documents: DataFrame, labels: DataFrame) -> SeverityModel:
     index = W.HashIndex(_marks(terms, text, toxic))
     at, place = index.find(terms)
     n = len(index.hashes)
-    x = _strength(np.bincount(text[at] * n + place, minlength=len(rows) * n).reshape(len(rows), n)).astype(np.float32)
+    counts = np.concatenate([np.frombuffer(r["counts"], np.uint8) for r in rows])[at]
+    x = _strength(np.bincount(text[at] * n + place, counts, len(rows) * n).reshape(len(rows), n)).astype(np.float32)
     total = x.sum(1)
     steps = np.quantile(total[toxic], np.arange(1, LEVELS) / LEVELS)
     grade = np.where(toxic, 1 + np.searchsorted(steps, total), 0)
