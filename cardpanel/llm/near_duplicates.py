@@ -10,14 +10,16 @@ different texts count, though most pairs are never looked at:
    shingles are counted.
 3. What is left is ordered by how rare each shingle is. Linked documents share one
    of their few rarest shingles, so only those are rows of the matrix.
-4. Every shingle elects a leader, to which its documents are compared. Linked
-   documents form groups; each group keeps the union of its members' shingles.
-5. A document outside a shingle's main group queries the other groups there. The
-   group's union bounds its overlap with any member; only groups whose bound
-   suffices are opened and compared member by member.
-
-Documents already in one group need no more links, so no group of near copies is
-expanded into pairs.
+4. Every shingle elects a leader, the document that has most in common with others,
+   to which its documents are compared. Where that links all of them, the work is done.
+5. The rest are partitioned into groups of similar documents, of bounded size. The
+   matrix tells which groups hold which shingles. A document that its leader did not
+   link queries the groups that hold one of its rare shingles. The union of a group's
+   shingles bounds the overlap with any member; only if the bound suffices is the group
+   opened and the document compared with its members.
+
+Documents already linked with each other, directly or not, are not compared again, and
+no group of near copies is expanded into pairs.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ SLICE = 0.25
 TOKENS_PER_PART = 2_000_000
 #: Ids sent to all executors at most; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: Documents of a group, and queries that one task puts to it, about.
+GROUP_SIZE, QUERY_BLOCK = 256, 2000
 
 _TOKENS_SCHEMA = "part int, tokens binary, owners binary, sets binary, sizes binary"
 
@@ -146,17 +150,11 @@ def _private_counts(table: pa.Table) -> pa.Table:
 
 
 def _shared_tokens(table: pa.Table) -> pa.Table:
-    """Per set: its shingles in this part that other sets have too, with their number of holders."""
+    """Each (set, shingle) of this part that other sets have too, with the shingle's number of holders."""
     tokens, sets, sizes, holders = _gather(table)
-    order = np.argsort(sets, kind="stable")
-    tokens, sets, sizes, holders = (x[order] for x in (tokens, sets, sizes, holders))
-    first = np.flatnonzero(np.r_[True, sets[1:] != sets[:-1]])
     shared = holders > 1
-    offsets = np.r_[0, np.cumsum(shared)][np.r_[first, len(sets)]].astype(np.int32)
-    pairs = pa.StructArray.from_arrays([pa.array(holders[shared].astype(np.int64)),
-                                        pa.array(tokens[shared].view(np.int64))], ["holders", "token"])
-    return pa.table({"set_id": sets[first], "n": sizes[first],
-                     "shared": pa.ListArray.from_arrays(pa.array(offsets), pairs)})
+    return pa.table({"set_id": sets[shared], "n": sizes[shared], "holders": holders[shared].astype(np.int64),
+                     "token": tokens[shared].view(np.int64)})
 
 
 def _parts(spark, tokens: float) -> int:
@@ -164,8 +162,8 @@ def _parts(spark, tokens: float) -> int:
 
 
 def _members(documents: DataFrame, profiles: DataFrame, size: int, similarity: int) -> DataFrame:
-    """Sets that other sets could cover well enough: set_id, n, their shared shingles, rarest first, and
-    how many of these are matrix rows."""
+    """Sets that other sets could cover well enough: set_id, n, their shared shingles, rarest first, how
+    many of these are matrix rows, and the mean number of holders, largest for the text that others copied."""
     spark = documents.sparkSession
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     spare = F.expr(f"n - ceil(n * {similarity} / 100)")  # shingles that a linked document may lack
@@ -180,11 +178,12 @@ def _members(documents: DataFrame, profiles: DataFrame, size: int, similarity: i
     ids = left.select("doc_id")
     texts = documents.join(F.broadcast(ids) if count <= BROADCAST_IDS else ids, "doc_id", "left_semi")
     counted = (_token_rows(texts, size, 1, _parts(spark, tokens or 0)).groupBy("part")
-               .applyInArrow(_shared_tokens, "set_id long, n long, shared array<struct<holders:long,token:long>>")
-               .groupBy("set_id").agg(F.first("n").alias("n"), F.sort_array(F.flatten(F.collect_list("shared"))).alias("shared")))
+               .applyInArrow(_shared_tokens, "set_id long, n long, holders long, token long").groupBy("set_id")
+               .agg(F.first("n").alias("n"), F.sum("holders").alias("holders"),
+                    F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("shared")))
     return materialize(counted.withColumn("rows", spare - (F.col("n") - F.size("shared")) + 1).where("rows > 0")
-                       .select("set_id", "n", F.col("shared.token").alias("tokens"), F.col("rows").cast("int").alias("rows")),
-                       "shingle-sets")
+                       .select("set_id", "n", F.col("shared.token").alias("tokens"), F.col("rows").cast("int").alias("rows"),
+                               (F.col("holders") / F.col("n")).alias("weight")), "shingle-sets")
 
 
 def _links(pairs: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
@@ -200,6 +199,62 @@ def _pair(x: str, y: str) -> list:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
+def _open_group(similarity: int):
+    """Links between queries and the members of one group, one for each query and component at most."""
+
+    def search(queries: pa.Table, members: pa.Table) -> pa.Table:
+        found = []
+        if len(queries) and len(members):
+            sets = [np.array(t, np.int64) for t in members["tokens"].to_pylist()]
+            ids, sizes, components = (members[c].to_numpy() for c in ("set_id", "n", "component"))
+            tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            order = np.argsort(tokens, kind="stable")
+            owner = owner[order]
+            union, first = np.unique(tokens[order], return_index=True)
+            ends = np.r_[first[1:], len(tokens)]
+            for query, n, own, held in zip(*(queries[c].to_pylist() for c in ("set_id", "n", "component", "tokens"))):
+                place = np.searchsorted(union, held)
+                place = place[np.r_[union, 0][place] == held]
+                place = place[place < len(union)]
+                if 100 * len(place) < similarity * n:
+                    continue
+                common = np.bincount(np.concatenate([owner[a:b] for a, b in zip(first[place], ends[place])]), minlength=len(sets))
+                linked = np.flatnonzero((100 * common >= similarity * (n + sizes - common)) & (components != own))
+                for i in linked[np.unique(components[linked], return_index=True)[1]].tolist():
+                    found.append((query, int(ids[i])))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return search
+
+
+def _further_links(rows: DataFrame, members: DataFrame, links: DataFrame, similarity: int) -> DataFrame:
+    """Links that connect what the leaders left apart, from matrix rows (token, set_id)."""
+    component = materialize(connected_components(links), "components").withColumnRenamed("node", "set_id")
+    place = lambda df: df.join(component, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    placed = materialize(place(rows.select("token", "set_id")), "placed-matrix")
+    main = (placed.groupBy("token", "component").agg(F.count("*").alias("k"))
+            .groupBy("token").agg(F.max_by("component", F.struct("k", "component")).alias("main"), F.count("*").alias("parts"))
+            .where("parts > 1").drop("parts"))
+    split = materialize(placed.join(main, "token"), "split-shingles")
+    # Documents that share rare shingles, also through others, are a cluster, dealt over groups of bounded size.
+    clusters = connected_components(split.where("component <> main").select("component", "main"), "component", "main")
+    homes = (split.select("set_id", "component").distinct()
+             .join(clusters.select(F.col("node").alias("component"), F.col("component").alias("home")), "component").drop("component"))
+    deals = homes.groupBy("home").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("deals"))
+    grouped = materialize(homes.join(deals, "home").select("set_id", F.xxhash64("home", F.pmod(F.xxhash64("set_id"), "deals")).alias("group")), "groups")
+    matrix = split.join(grouped, "set_id").select("token", "group").distinct()
+    asked = materialize(split.where("component <> main").select("token", "set_id").join(matrix, "token")
+                        .select("set_id", "group").distinct(), "queries")
+    blocks = asked.groupBy("group").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("blocks"))
+    full = place(members.select("set_id", "n", "tokens"))
+    queries = asked.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks")).drop("blocks").join(full, "set_id")
+    queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])  # apart from the members' equal columns
+    asked_members = (grouped.join(blocks, "group").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+                     .drop("blocks").join(full, "set_id"))
+    return (queries.groupBy("group", "block").cogroup(asked_members.groupBy("group", "block"))
+            .applyInArrow(_open_group(similarity), "a long, b long"))
+
+
 def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id reachable by links) per row.
 
@@ -211,32 +266,13 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, similarity:
     documents = documents.select("doc_id", "text")
     profiles = materialize(shingle_profiles(documents, size), "shingle-profiles")
     members = _members(documents, profiles, size, similarity)
-    rows = materialize(members.select("set_id", F.explode(F.slice("tokens", F.lit(1), F.col("rows"))).alias("token")), "matrix")
+    rows = materialize(members.select("set_id", "weight", F.explode(F.slice("tokens", F.lit(1), F.col("rows"))).alias("token")), "matrix")
 
     leaders = rows.groupBy("token").agg(
-        F.min_by("set_id", F.xxhash64("set_id", F.col("token") % 4)).alias("leader"), F.count("*").alias("k")).where("k > 1")
+        F.max_by("set_id", F.struct("weight", "set_id")).alias("leader"), F.count("*").alias("k")).where("k > 1")
     near = rows.join(leaders, "token").where("set_id <> leader").select(*_pair("set_id", "leader")).distinct()
     links = materialize(_links(near, members, similarity), "links")
-    groups = materialize(connected_components(links), "groups").select(F.col("node").alias("set_id"), F.col("component").alias("group"))
-
-    grouped = lambda df: df.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-    placed = materialize(grouped(rows), "grouped-matrix")
-    main = (placed.groupBy("token", "group").agg(F.count("*").alias("k"))
-            .groupBy("token").agg(F.max_by("group", F.struct("k", "group")).alias("main"), F.count("*").alias("n_groups"))
-            .where("n_groups > 1"))
-    strays = placed.join(main, "token").where("group <> main").select("token", F.col("set_id").alias("query"), F.col("group").alias("own"))
-    asked = materialize(strays.join(placed.select("token", "group").distinct(), "token").where("group <> own")
-                        .select("query", "group").distinct(), "queries")
-    contents = grouped(members.select("set_id", "n", "tokens"))
-    union = (contents.join(asked.select("group").distinct(), "group", "left_semi")
-             .select("group", F.explode("tokens").alias("token")).distinct())
-    queries = asked.join(members.select(F.col("set_id").alias("query"), "n", "tokens"), "query")
-    opened = (queries.select("query", "group", "n", F.explode("tokens").alias("token")).join(union, ["group", "token"])
-              .groupBy("query", "group").agg(F.count("*").alias("bound"), F.first("n").alias("n"))
-              .where(f"100 * bound >= {similarity} * n"))
-    further = opened.select("query", "group", F.col("n").alias("n_query")).join(contents.select("group", "set_id", "n"), "group").where(
-        f"100 * least(n, n_query) >= {similarity} * greatest(n, n_query)").select(*_pair("query", "set_id")).distinct()
-    joined = connected_components(links.unionByName(_links(further, members, similarity)))
+    joined = connected_components(links.unionByName(_further_links(rows, members, links, similarity)))
 
     labels = (profiles.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
               .join(joined.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
