@@ -84,6 +84,9 @@ def find_notices(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES,
         best = F.array_min(F.array_compact(F.array(*options)))
         return F.struct(best["licence"].alias("licence"), (-best["order"]).alias("likeness"), unit["text"].alias("text"))
 
+    # A paragraph around a line that is a notice itself is not another one.
+    shortest = lambda n: ~F.exists("found", lambda m: (m["text"] != n["text"]) & F.contains(n["text"], m["text"]))
     return (documents.select("doc_id", F.coalesce(clean, F.lit("")).alias("clean")).select("doc_id", units.alias("units"))
             .select("doc_id", paired.alias("paired")).select("doc_id", near.alias("near"))
-            .select("doc_id", F.array_distinct(F.filter(F.transform("near", likest), lambda n: n["likeness"] >= least)).alias("notices")))
+            .select("doc_id", F.array_distinct(F.filter(F.transform("near", likest), lambda n: n["likeness"] >= least)).alias("found"))
+            .select("doc_id", F.filter("found", shortest).alias("notices")))
