@@ -21,9 +21,7 @@ from cardpanel.operators import store as st
 from cardpanel.operators.panel import axis_mask, histories_from_slots, slot_aggregates
 from cardpanel.session import scratch_path
 from cardpanel.sources.tables import SCHEMAS, read_table, table_path
-from cardpanel.streaming.snapshots import latest_snapshot, write_snapshot
-
-REQUEST_LATENESS = "1 day"
+from cardpanel.streaming.snapshots import completed_snapshots, latest_snapshot, path_exists, write_snapshot
 
 
 def _source(spark: SparkSession, path: str, name: str, max_files: int | None) -> DataFrame:
@@ -144,29 +142,43 @@ def stream_online_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- request scoring and lookup health ---------------------------------------
 
-def _unique_requests(spark: SparkSession, path: str, max_files: int | None, lateness: str) -> DataFrame:
-    """Requests with client retries dropped; the dedup state expires after ``lateness``."""
-    return (_source(spark, path, "loan_requests", max_files)
-            .withColumn("_event_time", F.col("received_at").cast("timestamp"))
-            .withWatermark("_event_time", lateness)
-            .dropDuplicatesWithinWatermark(["request_id"])
-            .drop("_event_time"))
+def _new_requests(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Requests of a batch, client retries dropped, that no earlier batch has handled.
+
+    However late a request or its retry is, it counts once. Ids rise with time, so
+    the batch's range of ids lets the scan skip most files of the earlier batches.
+    """
+    batch = batch.dropDuplicates(["request_id"])
+    if earlier is None:
+        return batch
+    low, high = batch.agg(F.min("request_id"), F.max("request_id")).first()
+    known = earlier.where(F.col("request_id").between(low, high)).select("request_id")
+    return batch.join(known, "request_id", "left_anti")
 
 
 def start_score_requests(spark: SparkSession, requests_path: str, store: DataFrame, weights: DataFrame,
                          out_path: str, checkpoint: str, max_files: int | None = None,
-                         lateness: str = REQUEST_LATENESS, available_now: bool = False) -> StreamingQuery:
+                         available_now: bool = False) -> StreamingQuery:
     """Score requests as they arrive and append decisions to ``out_path`` (Parquet).
 
-    Retries are dropped by request id; the store and the fixed model are
-    static sides of a stream-static join.  The file sink is exactly-once.
+    A request whose decision is already there is left out, which drops late
+    retries and also makes the replay of a batch after a failure harmless.
     """
     from cardpanel.plans.serving import score_requests
-    req = _unique_requests(spark, requests_path, max_files, lateness)
-    scored = score_requests(req, store, weights).select(
-        "request_id", "user_id", "status", "probability", "decision")
-    writer = (scored.writeStream.outputMode("append").format("parquet")
-              .option("path", out_path).option("checkpointLocation", checkpoint))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        ses = batch.sparkSession
+        batch.persist()
+        try:
+            done = ses.read.schema("request_id long").parquet(out_path) if path_exists(ses, out_path) else None
+            new = _new_requests(batch, done)
+            score_requests(new, store, weights).select(
+                "request_id", "user_id", "status", "probability", "decision").write.mode("append").parquet(out_path)
+        finally:
+            batch.unpersist()
+
+    writer = (_source(spark, requests_path, "loan_requests", max_files).writeStream
+              .foreachBatch(on_batch).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 
@@ -183,29 +195,35 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_lookup_status_counts(spark: SparkSession, requests_path: str, store: DataFrame,
                                out_root: str, checkpoint: str, max_files: int | None = None,
-                               lateness: str = REQUEST_LATENESS,
                                available_now: bool = False) -> StreamingQuery:
     """Per-day, per-status lookup counts kept current as requests arrive.
 
-    Each micro-batch's new (deduplicated) requests are counted by day and
-    status and added to the previous counts snapshot; a late request lands
-    in its own day.
+    Each micro-batch's new requests are counted by day and status and added to
+    the previous counts snapshot; a late request lands in its own day. The ids
+    counted by each batch are kept beside the counts.
     """
-    req = _unique_requests(spark, requests_path, max_files, lateness)
-    looked = st.lookup(req, store).select(F.to_date("received_at").alias("day"), "status")
-    root = f"{out_root}/counts"
+    root, ids_root = f"{out_root}/counts", f"{out_root}/requests"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         ses = batch.sparkSession
-        counts = batch.groupBy("day", "status").agg(F.count(F.lit(1)).alias("requests"))
-        prev = latest_snapshot(ses, root, before=batch_id)
-        if prev:
-            counts = (ses.read.parquet(prev).unionByName(counts)
-                      .groupBy("day", "status").agg(F.sum("requests").alias("requests")))
-        write_snapshot(counts, root, batch_id)
-
-    writer = (looked.writeStream.outputMode("append").foreachBatch(on_batch)
-              .option("checkpointLocation", checkpoint))
+        batch.persist()
+        try:
+            earlier = [path for k, path in completed_snapshots(ses, ids_root) if k < batch_id]
+            new = _new_requests(batch, ses.read.parquet(*earlier) if earlier else None).persist()
+            write_snapshot(new.select("request_id"), ids_root, batch_id)
+            counts = (st.lookup(new, store).groupBy(F.to_date("received_at").alias("day"), "status")
+                      .agg(F.count(F.lit(1)).alias("requests")))
+            prev = latest_snapshot(ses, root, before=batch_id)
+            if prev:
+                counts = (ses.read.parquet(prev).unionByName(counts)
+                          .groupBy("day", "status").agg(F.sum("requests").alias("requests")))
+            write_snapshot(counts, root, batch_id)
+            new.unpersist()
+        finally:
+            batch.unpersist()
+
+    writer = (_source(spark, requests_path, "loan_requests", max_files).writeStream
+              .foreachBatch(on_batch).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now).start()
 
 

@@ -17,6 +17,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def snapshot_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
 

@@ -4,8 +4,10 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from cardpanel.plans import features, monitoring, serving
+from cardpanel.sources.tables import read_table
 from cardpanel.streaming import jobs
 from tests.frames import compare_rows
 
@@ -88,3 +90,19 @@ def test_daily_drift_stream(spark, sf_small):
     from cardpanel.streaming.snapshots import latest_snapshot
     got = spark.read.parquet(latest_snapshot(spark, f"{work}/out/drift"))
     assert not same(got, monitoring.daily_score_drift(spark, sf_small))
+
+
+def test_late_requests_and_late_retries_count_once(spark, sf_tiny, tmp_path):
+    """Requests made up for this test arrive three days late, over a restart between the files."""
+    store, weights = read_table(spark, sf_tiny, "online_records"), read_table(spark, sf_tiny, "model_weights")
+    sample = read_table(spark, sf_tiny, "loan_requests").limit(1)
+    for step, rows in enumerate([[(1, "2026-06-10"), (2, "2026-06-11")], [(3, "2026-06-07"), (1, "2026-06-10"), (4, "2026-06-12"), (4, "2026-06-12")]]):
+        times = spark.createDataFrame(rows, "new_id long, day string")
+        (sample.crossJoin(times).withColumn("request_id", F.col("new_id")).withColumn("received_at", F.col("day").cast("timestamp_ntz"))
+         .select(sample.columns).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in"))
+        for start, out in ((jobs.start_score_requests, "scores"), (jobs.start_lookup_status_counts, "counts")):
+            more = (weights,) if out == "scores" else ()
+            start(spark, f"{tmp_path}/in", store, *more, f"{tmp_path}/{out}", f"{tmp_path}/check-{out}", available_now=True).awaitTermination()
+    assert sorted(r.request_id for r in spark.read.parquet(f"{tmp_path}/scores").collect()) == [1, 2, 3, 4]
+    counts = spark.read.parquet(jobs.latest_snapshot(spark, f"{tmp_path}/counts/counts"))
+    assert {str(r.day): r.requests for r in counts.collect()} == {f"2026-06-{d}": 1 for d in ("07", "10", "11", "12")}
