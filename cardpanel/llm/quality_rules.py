@@ -31,6 +31,8 @@ LEAST_CLASS_WORDS, CLASS_DISTANCE = 50, 0.27
 LEAST_COMMON_WORDS, COMMON_DISTANCE = 200, 0.3
 #: Rules of the base filter: fewest words, and the largest percentage of words in repeated windows.
 LEAST_WORDS, REPEATED_PERCENT = 50, 50
+#: Languages sent to all executors at most; more are joined by a shuffle.
+BROADCAST_LANGUAGES = 10_000
 
 
 def _class_table() -> np.ndarray:
@@ -121,8 +123,9 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     measured = materialize(count_features(documents), "text-counts")
     width = {"classes": CLASSES, "words": len(set(COMMON_WORDS)) + 1}
     sums = [F.array(*[F.sum(F.get(name, F.lit(k))).cast("double") for k in range(n)]).alias(f"all_{name}") for name, n in width.items()]
-    # One row per language: small enough to reach every task, and the join then needs no shuffle.
-    languages = measured.groupBy(F.col("lang").alias("language")).agg(*sums)
+    languages = materialize(measured.groupBy(F.col("lang").alias("language")).agg(*sums), "languages")
+    if languages.count() <= BROADCAST_LANGUAGES:  # else the texts would meet in one task per language
+        languages = F.broadcast(languages)
     joined = measured.join(languages, F.col("lang").eqNullSafe(F.col("language")), "left")
     return (joined.withColumn("class_distance", divergence(F.col("classes").cast("array<double>"), F.col("all_classes")))
             .withColumn("word_distance", divergence(F.col("words").cast("array<double>"), F.col("all_words")))
