@@ -2,6 +2,7 @@
 
 import hashlib
 
+import numpy as np
 import zstandard
 
 from cardpanel.llm import html_text, url_filter, warc
@@ -68,5 +69,5 @@ def test_main_text_without_the_parts_around_it(spark):
 
 def test_nothing_is_kept_below_a_dropped_node():
     page = html_text.Page("<div><p>a</p><p>b</p></div>")
-    kept = page.choose(__import__("numpy").array([0.9, 0.01, 0.9, 0.2]))
+    kept = page.choose(np.array([0.9, 0.01, 0.9, 0.2]))
     assert not kept[1:].any()
