@@ -5,7 +5,8 @@
 Reads the sheet (Parquet, or delimited exports with ``--csv``) with an
 explicit schema, normalises column names, quarantines conflicting or
 unlabelled accounts with their reason, validates the panel and writes it
-ordered by ``user_id, month_idx``.  A rerun overwrites the output.
+ordered by ``user_id, month_idx``.  Rows of an export that can't be read are
+written to ``unreadable``.  A rerun overwrites the output.
 """
 
 from __future__ import annotations
@@ -23,14 +24,19 @@ from cardpanel.sources.tables import ACCOUNTS
 
 
 def ingest_sheet(spark: SparkSession, sheet_path: str, output_dir: str, csv: bool = False) -> dict:
-    sheet = (read_wide_accounts(spark, sheet_path, ACCOUNTS) if csv
-             else spark.read.schema(ACCOUNTS).parquet(sheet_path))
+    unread = {}
+    if csv:
+        sheet, unreadable = read_wide_accounts(spark, sheet_path, ACCOUNTS)
+        unreadable.write.mode("overwrite").parquet(f"{output_dir}/unreadable")
+        unread["unreadable"] = spark.read.parquet(f"{output_dir}/unreadable").count()
+    else:
+        sheet = spark.read.schema(ACCOUNTS).parquet(sheet_path)
     panel, quarantine = sheet_to_panel(sheet)
     quarantine.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
     report = validate_panel(panel).first()
     assert_valid_panel(report)
     sort_panel(panel).write.mode("overwrite").parquet(f"{output_dir}/panel")
-    return {**report.asDict(), "quarantined": spark.read.parquet(f"{output_dir}/quarantine").count()}
+    return {**report.asDict(), **unread, "quarantined": spark.read.parquet(f"{output_dir}/quarantine").count()}
 
 
 def main(argv=None) -> None:

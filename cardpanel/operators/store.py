@@ -28,12 +28,15 @@ def latest_updates(updates: DataFrame, order: Sequence[str] = UPDATE_ORDER) -> D
 
 
 def encode_records(features: DataFrame, fields: Sequence[str] = FEATURE_FIELDS,
-                   id_col: str = "user_id") -> DataFrame:
-    """``record_key`` and the new ``fields`` array; missing values are written as 0."""
+                   id_col: str = "user_id", keep: Sequence[str] = ()) -> DataFrame:
+    """``record_key`` and the new ``fields`` array; missing values are written as 0.
+
+    Columns named in ``keep`` are passed on.
+    """
     entries = [F.struct(F.lit(f).alias("name"),
                         decimal_text(F.coalesce(F.col(f).cast("double"), F.lit(0.0))).alias("value"))
                for f in fields]
-    return features.select(store_key(id_col).alias("record_key"), F.array(*entries).alias("new_fields"))
+    return features.select(store_key(id_col).alias("record_key"), F.array(*entries).alias("new_fields"), *keep)
 
 
 def merge_fields(old: Column, new: Column) -> Column:
@@ -49,13 +52,16 @@ def upsert(store: DataFrame, records: DataFrame, saved_at: Column | None = None)
     """Merge encoded records (``record_key, new_fields``) into a store snapshot.
 
     A full outer join on the key: both sides hold one row per key, so neither
-    side can be skewed by a hot user.
+    side can be skewed by a hot user.  ``saved_at`` (now, by default) stamps
+    only records whose fields change, so merging the same records again gives
+    the same store.
     """
     j = store.select("record_key", "fields", "saved_at").join(records, "record_key", "full_outer")
     stamp = saved_at if saved_at is not None else F.current_timestamp().cast("timestamp_ntz")
-    return j.select("record_key", merge_fields(F.col("fields"), F.col("new_fields")).alias("fields"),
-                    F.when(F.col("new_fields").isNotNull(), stamp)
-                     .otherwise(F.col("saved_at")).alias("saved_at"))
+    merged = merge_fields(F.col("fields"), F.col("new_fields"))
+    same = F.array_sort("fields").eqNullSafe(F.array_sort(merged))
+    return j.select("record_key", merged.alias("fields"),
+                    F.when(same, F.col("saved_at")).otherwise(stamp).alias("saved_at"))
 
 
 def store_rows(store: DataFrame) -> DataFrame:

@@ -4,13 +4,15 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardpanel.jobs.feature_engineering import publish_features
 from cardpanel.jobs.ingest import ingest_sheet
+from cardpanel.jobs.store_sync import sync_store
 from cardpanel.operators import store as st
-from cardpanel.plans import features, ingest
-from cardpanel.sources.files import read_csv_table, write_csv_table
-from cardpanel.sources.tables import ACCOUNTS
+from cardpanel.plans import features, ingest, serving
+from cardpanel.sources.files import read_csv_table, read_wide_accounts, write_csv_table
+from cardpanel.sources.tables import ACCOUNTS, STATEMENTS
 
 
 def test_publish_features(spark, sf_tiny):
@@ -48,6 +50,38 @@ def test_ingest_from_delimited_sheet(spark, sf_tiny):
     assert sorted(spark.read.parquet(f"{work}/out/panel").collect()) == got
 
 
+def test_store_keeps_what_earlier_runs_published(spark):
+    work = tempfile.mkdtemp(prefix="cardpanel-job-")
+    for user in (1, 2):
+        rows = [(user, m, 100.0, 50.0, 0) for m in range(3)]
+        spark.createDataFrame(rows, STATEMENTS).write.parquet(f"{work}/in{user}/statements.parquet")
+        spark.createDataFrame([], ACCOUNTS).write.parquet(f"{work}/in{user}/accounts.parquet")
+        report = publish_features(spark, f"{work}/in{user}", f"{work}/out")
+    first = spark.read.parquet(report["online_snapshot"]).collect()
+    assert {r["record_key"] for r in first} == {"customer:1", "customer:2"}
+    again = publish_features(spark, f"{work}/in2", f"{work}/out")
+    assert sorted(spark.read.parquet(again["online_snapshot"]).collect()) == sorted(first)
+
+
+def test_store_sync_is_repeatable(spark, sf_tiny):
+    out = tempfile.mkdtemp(prefix="cardpanel-job-")
+    paths = [os.path.join(sf_tiny, f"{t}.parquet") for t in ("feature_updates", "online_records")]
+    runs = [sync_store(spark, paths[0], out, paths[1]) for _ in range(2)]
+    first, second = (spark.read.parquet(p) for p in runs)
+    assert runs[0] != runs[1] and sorted(first.collect()) == sorted(second.collect())
+    assert sorted(st.store_rows(first).collect()) == sorted(serving.online_store_sync(spark, sf_tiny).collect())
+
+
+def test_sheet_is_read_by_its_header(spark, tmp_path):
+    # A made-up export: banner, header in another order with an extra column, odd cells.
+    (tmp_path / "sheet.csv").write_text(
+        "Accounts,,,\nLimit Bal,note,ID,age\n10.5,a,2.0,30\n,b,3,5.0\n7,c,x9,40\n8,d,4,4.5\n9,e,5,old\n")
+    schema = "id long, limit_bal double, age int"
+    good, bad = read_wide_accounts(spark, str(tmp_path), T.StructType.fromDDL(schema))
+    assert sorted(map(tuple, good.collect())) == [(2, 10.5, 30), (3, None, 5)]
+    assert sorted(r["columns"] for r in bad.collect()) == [["age"], ["age"], ["id"], ["id", "limit_bal"]]
+
+
 def test_csv_round_trip(spark):
     path = tempfile.mkdtemp(prefix="cardpanel-csv-") + "/t"
     df = spark.createDataFrame([(1, 2.5, "a"), (2, None, "b")], "user_id long, v double, s string")
