@@ -69,22 +69,29 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(W.mix(W.mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def _limit(share: float) -> np.uint64:
+    """The largest hash in a share of the hash range."""
+    return np.uint64(min(2 ** 64 - 1, int(share * 2 ** 64)))
+
+
 def shingle_profiles(documents: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, n_shingles and set_id, a 64-bit hash of the whole shingle set, per document."""
+    """doc_id, n_shingles, set_id (a 64-bit hash of the whole shingle set) and n_slice (its shingles in SLICE)."""
+    limit = _limit(SLICE)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids = [], []
+            sizes, ids, slices = [], [], []
             for run in W.texts(batch["text"]):
                 for shingles in _shingle_sets(run, size):
                     sizes.append(len(shingles))
                     ids.append(_set_id(shingles))
+                    slices.append(int(np.searchsorted(shingles, limit, "right")))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())],
-                ["doc_id", "n_shingles", "set_id"])
+                [batch["doc_id"], *(pa.array(c, pa.int64()) for c in (sizes, ids, slices))],
+                ["doc_id", "n_shingles", "set_id", "n_slice"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        profile, beside_id(documents, "n_shingles long, set_id long"))
+        profile, beside_id(documents, "n_shingles long, set_id long, n_slice long"))
 
 
 def _token_rows(documents: DataFrame, size: int, share: float, parts: int) -> DataFrame:
@@ -93,7 +100,7 @@ def _token_rows(documents: DataFrame, size: int, share: float, parts: int) -> Da
     One row holds what a run of texts has for one part: shingle hashes, the index
     of the set that owns each, and the ids and sizes of these sets.
     """
-    limit = np.uint64(min(2 ** 64 - 1, int(share * 2 ** 64)))
+    limit = _limit(share)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,12 +148,11 @@ def _gather(table: pa.Table) -> tuple[np.ndarray, ...]:
     return tokens, sets, sizes, np.repeat(holders, holders)
 
 
-def _private_counts(table: pa.Table) -> pa.Table:
-    """Per set: how many of its shingles in this part no other set has."""
-    _, sets, sizes, holders = _gather(table)
-    ids, first, inner = np.unique(sets, return_index=True, return_inverse=True)
-    return pa.table({"set_id": ids, "n": sizes[first],
-                     "private": np.bincount(inner[holders == 1], minlength=len(ids)).astype(np.int64)})
+def _shared_counts(table: pa.Table) -> pa.Table:
+    """How many of its shingles in this part a set has in common with others; sets without any have no row."""
+    _, sets, _, holders = _gather(table)
+    ids, shared = np.unique(sets[holders > 1], return_counts=True)
+    return pa.table({"set_id": ids, "shared": shared.astype(np.int64)})
 
 
 def _shared_tokens(table: pa.Table) -> pa.Table:
@@ -168,12 +174,13 @@ def _members(documents: DataFrame, profiles: DataFrame, size: int, similarity: i
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     spare = F.expr(f"n - ceil(n * {similarity} / 100)")  # shingles that a linked document may lack
     first = (_token_rows(documents, size, SLICE, _parts(spark, total * SLICE))
-             .groupBy("part").applyInArrow(_private_counts, "set_id long, n long, private long"))
-    closed = first.groupBy("set_id").agg(F.first("n").alias("n"), F.sum("private").alias("private")).where(
-        F.col("private") > spare)
+             .groupBy("part").applyInArrow(_shared_counts, "set_id long, shared long")
+             .groupBy("set_id").agg(F.sum("shared").alias("shared")))
     copies = profiles.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    left = materialize(copies.join(closed, "set_id", "left_anti").select("doc_id", "n_shingles"), "open-documents")
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("n_slice").alias("n_slice"))
+    private = F.col("n_slice") - F.coalesce("shared", F.lit(0))
+    left = materialize(copies.join(first, "set_id", "left").where(private <= spare)
+                       .select("doc_id", F.col("n").alias("n_shingles")), "open-documents")
     count, tokens = left.agg(F.count("*"), F.sum("n_shingles")).first()
     ids = left.select("doc_id")
     texts = documents.join(F.broadcast(ids) if count <= BROADCAST_IDS else ids, "doc_id", "left_semi")
