@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardpanel.session import materialize
+from cardpanel.session import discard, materialize
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -29,8 +29,9 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         to_a = step.select(F.col("node").alias("a"), F.col("target").alias("x"))
         to_b = step.select(F.col("node").alias("b"), F.col("target").alias("y"))
         moved = edges.join(to_a, "a").join(to_b, "b").where("x <> y")
-        edges = materialize(moved.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-                            .distinct(), "edges")
+        done, edges = edges, materialize(moved.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+                                         .distinct(), "edges")
+        discard(done)
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     found = steps[0].withColumnRenamed("target", "component")

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from cardpanel.llm import words as W
 from cardpanel.llm.components import connected_components
 from cardpanel.llm.rows import beside_id
-from cardpanel.session import materialize
+from cardpanel.session import discard, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80
@@ -158,7 +158,8 @@ def _shared_counts(table: pa.Table) -> pa.Table:
 def _shared_tokens(table: pa.Table) -> pa.Table:
     """Each (set, shingle) of this part that other sets have too, with the shingle's number of holders."""
     tokens, sets, sizes, holders = _gather(table)
-    shared = holders > 1
+    shared = np.flatnonzero(holders > 1)
+    shared = shared[np.argsort(sets[shared], kind="stable")]  # rows of one set together compress well
     return pa.table({"set_id": sets[shared], "n": sizes[shared], "holders": holders[shared].astype(np.int64),
                      "token": tokens[shared].view(np.int64)})
 
@@ -188,16 +189,17 @@ def _members(documents: DataFrame, profiles: DataFrame, size: int, similarity: i
                .applyInArrow(_shared_tokens, "set_id long, n long, holders long, token long").groupBy("set_id")
                .agg(F.first("n").alias("n"), F.sum("holders").alias("holders"),
                     F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("shared")))
-    return materialize(counted.withColumn("rows", spare - (F.col("n") - F.size("shared")) + 1).where("rows > 0")
+    sets = materialize(counted.withColumn("rows", spare - (F.col("n") - F.size("shared")) + 1).where("rows > 0")
                        .select("set_id", "n", F.col("shared.token").alias("tokens"), F.col("rows").cast("int").alias("rows"),
                                (F.col("holders") / F.col("n")).alias("weight")), "shingle-sets")
+    discard(left)
+    return sets
 
 
 def _links(pairs: DataFrame, members: DataFrame, similarity: int) -> DataFrame:
     """The pairs (a, b) of sets whose Jaccard similarity suffices."""
     side = lambda x: members.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("tokens").alias(f"tokens_{x}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(f"100 * least(n_a, n_b) >= {similarity} * greatest(n_a, n_b)")
             .withColumn("common", F.size(F.array_intersect("tokens_a", "tokens_b")))
             .where(f"100 * common >= {similarity} * (n_a + n_b - common)").select("a", "b"))
 
@@ -236,8 +238,8 @@ def _open_group(similarity: int):
 
 def _further_links(rows: DataFrame, members: DataFrame, links: DataFrame, similarity: int) -> DataFrame:
     """Links that connect what the leaders left apart, from matrix rows (token, set_id)."""
-    component = materialize(connected_components(links), "components").withColumnRenamed("node", "set_id")
-    place = lambda df: df.join(component, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    components = materialize(connected_components(links), "components")
+    place = lambda df: df.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     placed = materialize(place(rows.select("token", "set_id")), "placed-matrix")
     main = (placed.groupBy("token", "component").agg(F.count("*").alias("k"))
             .groupBy("token").agg(F.max_by("component", F.struct("k", "component")).alias("main"), F.count("*").alias("parts"))
@@ -258,8 +260,10 @@ def _further_links(rows: DataFrame, members: DataFrame, links: DataFrame, simila
     queries = queries.select(*[F.col(c).alias(c) for c in queries.columns])  # apart from the members' equal columns
     asked_members = (grouped.join(blocks, "group").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
                      .drop("blocks").join(full, "set_id"))
-    return (queries.groupBy("group", "block").cogroup(asked_members.groupBy("group", "block"))
-            .applyInArrow(_open_group(similarity), "a long, b long"))
+    found = materialize(queries.groupBy("group", "block").cogroup(asked_members.groupBy("group", "block"))
+                        .applyInArrow(_open_group(similarity), "a long, b long"), "group-links")
+    discard(components, placed, split, grouped, asked)
+    return found
 
 
 def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
@@ -273,13 +277,18 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, similarity:
     documents = documents.select("doc_id", "text")
     profiles = materialize(shingle_profiles(documents, size), "shingle-profiles")
     members = _members(documents, profiles, size, similarity)
-    rows = materialize(members.select("set_id", "weight", F.explode(F.slice("tokens", F.lit(1), F.col("rows"))).alias("token")), "matrix")
+    rows = materialize(members.select("set_id", "n", "weight", F.explode(F.slice("tokens", F.lit(1), F.col("rows"))).alias("token")), "matrix")
 
     leaders = rows.groupBy("token").agg(
-        F.max_by("set_id", F.struct("weight", "set_id")).alias("leader"), F.count("*").alias("k")).where("k > 1")
-    near = rows.join(leaders, "token").where("set_id <> leader").select(*_pair("set_id", "leader")).distinct()
+        F.max(F.struct("weight", F.col("set_id").alias("leader"), F.col("n").alias("n_leader"))).alias("best"),
+        F.count("*").alias("k")).where("k > 1").select("token", "best.leader", "best.n_leader")
+    near = (rows.join(leaders, "token").where("set_id <> leader")
+            .where(f"100 * least(n, n_leader) >= {similarity} * greatest(n, n_leader)")
+            .select(*_pair("set_id", "leader")).distinct())
     links = materialize(_links(near, members, similarity), "links")
-    joined = connected_components(links.unionByName(_further_links(rows, members, links, similarity)))
+    further = _further_links(rows, members, links, similarity)
+    joined = connected_components(links.unionByName(further))
+    discard(members, rows, links, further)
 
     labels = (profiles.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
               .join(joined.select(F.col("node").alias("set_id"), "component"), "set_id", "left")
