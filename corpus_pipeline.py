@@ -37,9 +37,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows without an id can't be told apart; one of them stays.
     """
-    first = materialize(near_duplicates(docs).where("doc_id <=> component_id").select("doc_id").distinct(), "first-copies")
-    own = F.col("doc_id").eqNullSafe(F.col("first_id"))
-    return docs.join(first.withColumnRenamed("doc_id", "first_id"), own, "left_semi").dropDuplicates(["doc_id"])
+    first = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id")
+    # An id and whether it is missing are one key for join and repeats, so texts are shuffled once.
+    id_or_zero = F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType)).alias("id")
+    key = [id_or_zero, F.isnull("doc_id").alias("no_id")]
+    first = materialize(first.select(*key).distinct(), "first-copies")
+    return (docs.select(*key, F.struct("*").alias("row")).join(first, ["id", "no_id"], "left_semi")
+            .dropDuplicates(["id", "no_id"]).select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
