@@ -3,10 +3,11 @@
 Spark's exact ``percentile`` aggregate merges each group's distinct values in
 one buffer.  Here values are first folded to ``(group, value, count)``; the
 group's value range is cut into ranges by approximate quantiles (bounded
-memory), running counts are taken inside each range in parallel and shifted
-by the counts of lower ranges, and each wanted rank is found by a join with
-the (group x fraction) target table, which is broadcast: it holds two rows
-per group and fraction.  The interpolation is Spark's: with ``pos = p * (n -
+memory) and the counts of all ranges tell which of them hold a wanted rank.
+Only the values of those ranges are ordered, each range on its own.  Tables
+with a few rows per group are broadcast while there are at most
+``BROADCAST_GROUPS`` groups, so the values are not shuffled by group; with more
+groups they are joined.  The interpolation is Spark's: with ``pos = p * (n -
 1)``, ``(ceil - pos) * v[floor] + (pos - floor) * v[ceil]``.
 """
 
@@ -17,6 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardpanel.session import materialize
+
+BROADCAST_GROUPS = 1000
+
 
 def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str], fractions: Sequence[float],
                     weight: str | None = None, ranges: int = 64, out: str = "quantiles") -> DataFrame:
@@ -31,19 +36,14 @@ def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str], fractions: S
               .groupBy(*keys, value)
               .agg((F.sum(weight) if weight else F.count(F.lit(1))).cast("long").alias("_c")))
     cut_at = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
-    probe = counts.groupBy(*keys).agg(F.percentile_approx(v, cut_at, 1000).alias("_cuts"),
-                                      F.sum("_c").alias("_n"))
-    c = counts.join(probe.select(*keys, "_cuts"), keys, "inner") \
+    probe = materialize(counts.groupBy(*keys).agg(F.percentile_approx(v, cut_at, 1000).alias("_cuts"),
+                                                  F.sum("_c").alias("_n")), "value-ranges")
+    small = F.broadcast if probe.count() <= BROADCAST_GROUPS else lambda table: table
+    c = counts.join(small(probe.select(*keys, "_cuts")), keys, "inner") \
         .withColumn("_r", F.size(F.filter("_cuts", lambda e: e < v))).drop("_cuts")
-    within = Window.partitionBy(*keys, "_r").orderBy(value) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    c = c.withColumn("_in", F.coalesce(F.sum("_c").over(within), F.lit(0)))
-    per_range = c.groupBy(*keys, "_r").agg(F.sum("_c").alias("_rc"))
     lower = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.withColumn("_off", F.coalesce(F.sum("_rc").over(lower), F.lit(0))).drop("_rc")
-    c = (c.join(offsets, keys + ["_r"], "inner")
-         .withColumn("_start", F.col("_off") + F.col("_in"))
-         .withColumn("_end", F.col("_start") + F.col("_c")))
+    totals = c.groupBy(*keys, "_r").agg(F.sum("_c").alias("_rc")) \
+        .withColumn("_off", F.coalesce(F.sum("_rc").over(lower), F.lit(0)))
 
     targets = probe.select(*keys, "_n", F.posexplode(F.array(*[F.lit(float(f)) for f in fractions]))
                            .alias("_i", "_f"))
@@ -51,10 +51,17 @@ def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str], fractions: S
         .withColumn("_lo", F.floor("_pos").cast("long")).withColumn("_hi", F.ceil("_pos").cast("long"))
     need = targets.withColumn("_rank", F.explode(F.array_distinct(F.array("_lo", "_hi")))) \
         .select(*[F.col(k).alias(f"_key_{k}") for k in keys], "_i", "_pos", "_lo", "_hi", "_rank")
+    rank_in_range = [F.col(f"_key_{k}") == F.col(k) for k in keys] + [
+        F.col("_rank") >= F.col("_off"), F.col("_rank") < F.col("_off") + F.col("_rc")]
+    wanted = totals.join(small(need), rank_in_range, "left_semi").drop("_rc")
+    within = Window.partitionBy(*keys, "_r").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    c = (c.join(small(wanted), keys + ["_r"], "inner")
+         .withColumn("_start", F.col("_off") + F.coalesce(F.sum("_c").over(within), F.lit(0)))
+         .withColumn("_end", F.col("_start") + F.col("_c")))
     found = c.select(*keys, F.col(value).alias("_v"), "_start", "_end")
     cond = [F.col(f"_key_{k}") == F.col(k) for k in keys] + [
         F.col("_rank") >= F.col("_start"), F.col("_rank") < F.col("_end")]
-    hit = F.broadcast(need).join(found, cond, "inner").select(
+    hit = small(need).join(found, cond, "inner").select(
         *keys, "_i", "_pos", "_lo", "_hi", "_rank", "_v")
     vals = hit.groupBy(*keys, "_i", "_pos", "_lo", "_hi").agg(
         F.max(F.when(F.col("_rank") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
