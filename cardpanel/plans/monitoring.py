@@ -140,8 +140,12 @@ def approx_score_quantile_edges(spark: SparkSession, data_dir: str,
 
 
 def approx_roc_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test ROC-AUC per model from binned scores; no ordering of raw scores."""
+    """Test ROC-AUC per model from binned scores; no ordering of raw scores.
+
+    A model without usable test rows is listed with ``n`` 0 and no AUC.
+    """
     log = read_table(spark, data_dir, "score_log")
     auc = metrics.binned_roc_auc(scored_rows(log, "test"), "probability", "outcome",
                                  ["model_version"])
-    return auc.select("model_version", "n", "auc")
+    return (_models(log).join(auc, "model_version", "left")
+            .select("model_version", F.coalesce("n", F.lit(0)).alias("n"), "auc"))

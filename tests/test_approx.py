@@ -1,6 +1,7 @@
 """Approximate jobs stay within their stated error against exact computations."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardpanel.plans import monitoring, profiling, serving
 from tests.frames import duck
@@ -59,3 +60,12 @@ def test_binned_auc_close_to_exact(spark, sf_small):
     for m, r in approx.items():
         assert r["n"] == exact[m]["n_test"]
         assert abs(r["auc"] - exact[m]["test_auc"]) <= 0.005
+
+
+def test_binned_auc_lists_models_without_test_rows(spark, tmp_path):
+    spark.createDataFrame(
+        [(1, 1, "a", "test", 0.9, 1), (2, 2, "a", "test", 0.2, 0), (3, 3, "b", "train", 0.5, 1)],
+        "score_id long, user_id long, model_version string, sample string, probability double, outcome int"
+    ).withColumn("scored_at", F.lit("2026-06-01").cast("timestamp_ntz")).write.parquet(str(tmp_path / "score_log.parquet"))
+    found = {tuple(r) for r in monitoring.approx_roc_auc_by_model(spark, str(tmp_path)).collect()}
+    assert found == {("a", 2, 1.0), ("b", 0, None)}
