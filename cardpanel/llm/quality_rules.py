@@ -24,10 +24,12 @@ COMMON_WORDS = ("the of and to in a is that for it was on with as be by this are
                 "der die und das ist nicht ein eine zu mit den von sich auf für im dem des "
                 "le la les et un une est que dans pour qui pas sur au du ne ce il elle "
                 "el los las y en es por con no se lo su para más como al del").split()
-#: Character classes: lower case, upper case, digits, white space, punctuation, symbols, non-ASCII, the rest.
-CLASSES = 8
-#: Words from which on the distances count, and the largest distances of a kept text.
-LEAST_CLASS_WORDS, CLASS_DISTANCE = 50, 0.27
+#: Character classes: lower case, upper case, digits, white space, punctuation, symbols but the bar, non-ASCII, the
+#: rest, and the bar: it parts the items of menus, which would hide among texts with other symbols.
+CLASSES, BAR = 9, 8
+#: Words from which on the distances count, and the largest distances of a kept text. Of good texts, about 998 in 1,000
+#: are within CLASS_DISTANCE; menus and texts full of symbols begin there.
+LEAST_CLASS_WORDS, CLASS_DISTANCE = 50, 0.21
 LEAST_COMMON_WORDS, COMMON_DISTANCE = 200, 0.3
 #: Rules of the base filter: fewest words, and the largest percentage of words in repeated windows.
 LEAST_WORDS, REPEATED_PERCENT = 50, 50
@@ -41,6 +43,7 @@ def _class_table() -> np.ndarray:
     for k, members in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", W.WHITE_SPACE,
                                  b".,;:!?'\"()-", SYMBOLS)):
         table[list(members)] = k
+    table[ord("|")] = BAR
     return table
 
 
@@ -81,7 +84,7 @@ def _measure(run: W.Texts, common: W.HashIndex) -> dict[str, np.ndarray]:
     words[:, -1] = found.counts() - words.sum(1)
     classes = np.bincount(text_of_byte[starts_character] * CLASSES + kinds[starts_character], minlength=n * CLASSES)
     return {"n_words": found.counts(), "word_chars": W.sums(starts_character & W.SPACED[run.data], run.offsets),
-            "n_symbols": W.sums(kinds == 5, run.offsets),
+            "n_symbols": W.sums((kinds == 5) | (kinds == BAR), run.offsets),
             "n_dup_lines": np.bincount(text, minlength=n) - np.bincount(text[distinct], minlength=n),
             "n_repeat_words": W.sums(repeated, sensitive.offsets), "classes": classes.reshape(n, CLASSES), "words": words}
 

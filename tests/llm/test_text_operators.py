@@ -136,6 +136,15 @@ def test_quality_counts_equal_plain_python(spark, odd_texts):
         assert not (row.base_failed and row.kept)
 
 
+def test_menus_are_poor_also_among_texts_full_of_symbols(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, 120) for _ in range(90)]
+    texts += [" | ".join(prose(rng, 60).split()) for _ in range(5)]  # made-up menus
+    texts += [re.sub(" ", " #$%& ", prose(rng, 60)) for _ in range(5)]  # made-up noise
+    kept = {r.doc_id for r in quality_rules.judge_quality(documents(spark, texts)).where("kept").collect()}
+    assert kept == set(range(90))
+
+
 def test_notices_are_found_by_likeness(spark):
     texts = ["Intro.\nLicensed under the Apache License, Version 2.0.\nMore text.", "released under the MIT license", None, "",
              "The licence was under discussion for years.", "This work is licensed under\nthe GNU General Public License,\nversion 3.\n\nEnd."]
