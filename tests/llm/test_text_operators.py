@@ -152,6 +152,21 @@ def test_notices_are_found_by_likeness(spark):
     assert found == {0: ["Apache-2.0"], 1: ["MIT"], 2: [], 3: [], 4: [], 5: ["GPL-3.0"]}
 
 
+def test_notices_inside_longer_lines_and_of_common_licences(spark):
+    texts = {  # made-up documents around usual wordings
+        "2020 Foo Bar. Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "All of our photos are licensed under CC BY-NC-SA 4.0 unless a caption under them says otherwise.": ["CC-BY-NC-SA-4.0"],
+        "Foo 1.2, Copyright Bar. Redistribution and use in source and binary forms, with or without\nmodification, are permitted "
+        "provided that the following conditions are met: 1. Keep this.": ["BSD-2-Clause"],
+        "foo.c: This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or any later version. Bye.": ["GPL-2.0"],
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": ["CC-BY-ND-4.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This work is in the public domain of ideas, and use in source code is free.": []}
+    rows = licences.find_notices(documents(spark, list(texts))).collect()
+    assert {list(texts)[r.doc_id]: [n.licence for n in r.notices] for r in rows} == texts
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Mild insults stand for toxic text, and shouted symbols for poor text."""
