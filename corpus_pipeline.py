@@ -33,17 +33,19 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, once if its row is repeated.
+    """One document of each group of near copies: of those with an id the one with the smallest, if there are any.
 
-    Rows without an id can't be told apart; one of them stays.
+    A document is its id and its text. Different texts without an id, or under the same
+    id, are documents of their own; rows that repeat both are one.
     """
-    first = near_duplicates(docs).where("doc_id <=> component_id").select("doc_id")
-    # An id and whether it is missing are one key for join and repeats, so texts are shuffled once.
     id_or_zero = F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType)).alias("id")
-    key = [id_or_zero, F.isnull("doc_id").alias("no_id")]
-    first = materialize(first.select(*key).distinct(), "first-copies")
-    return (docs.select(*key, F.struct("*").alias("row")).join(first, ["id", "no_id"], "left_semi")
-            .dropDuplicates(["id", "no_id"]).select("row.*"))
+    # No part is ever null, and one key serves join and repeats, so texts are shuffled once.
+    key = [F.isnull("doc_id").alias("no_id"), id_or_zero, F.xxhash64("text").alias("text_hash")]
+    names = ["no_id", "id", "text_hash"]
+    first = near_duplicates(docs.select(F.struct(*key).alias("doc_id"), "text")).where("doc_id = component_id")
+    first = materialize(first.select("doc_id.*").distinct(), "first-copies")
+    return (docs.select(*key, F.struct("*").alias("row")).join(first, names, "left_semi")
+            .dropDuplicates(names).select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,12 +13,13 @@ def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, [
         (7, TEXT, "a", 1), (3, TEXT.upper(), "b", 2), (3, TEXT.upper(), "b", 2),  # copies, one row repeated
         (0, "a text of its own that nobody else wrote", "c", 3),
-        (None, "rows without an id count once", None, 4), (None, "and which of them is open", None, 5),
+        (None, "a text without an id", None, 4), (None, "and another one", None, 5), (None, "and another one", None, 5),
+        (None, TEXT, None, 6), (5, "two texts", "f", 7), (5, "under one id", "f", 8),
         (9, None, "d", 6), (8, "", "e", None)])
     kept = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.collect()]
-    assert sorted(ids, key=lambda i: (i is None, i)) == [0, 3, 8, 9, None]
+    assert sorted(ids, key=lambda i: (i is None, i)) == [0, 3, 5, 5, 8, 9, None, None]
 
 
 def test_texts_are_shuffled_once_for_join_and_repeats(spark):
