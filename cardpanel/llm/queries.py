@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardpanel.llm import (byte_pairs, decontamination, html_text, licences, near_duplicates, quality_classifier,
-                           quality_rules as rules, toxicity, url_filter, warc)
+from cardpanel.llm import (byte_pairs, decontamination, filter_audit, html_text, licences, near_duplicates, packing,
+                           quality_classifier, quality_rules as rules, toxicity, url_filter, warc)
 from cardpanel.session import materialize
 
 #: A document is contaminated if at least one word in so many stands in a benchmark passage.
@@ -94,3 +94,16 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     records = warc.read_bundles(materialize(warc.write_bundles(pages), "archives"), payloads=False)
     return records.select(F.col("page_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document stands in training sequences of 4,096 tokens, with a checksum of its ids."""
+    pieces = packing.cut_documents(table(spark, folder, "documents"))
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes at each step of each order, by language."""
+    filters = filter_audit.text_filters(F.coalesce("text", F.lit("")))
+    counts = filter_audit.count_failures(table(spark, folder, "documents"), table(spark, folder, "labels"), filters)
+    return filter_audit.audit_orders(counts, [*filters, filter_audit.COPIES])
