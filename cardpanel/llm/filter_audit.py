@@ -8,6 +8,7 @@ and which of its other filters had nothing left to do.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from itertools import permutations
 
@@ -26,12 +27,11 @@ def text_filters(text: Column, fewest_words: int = 200, distinct_percent: int =
                  symbols: str = "#$%&*|") -> dict[str, Column]:
     """Conditions that fail a text: A few words, B repeated words, C many capitals, D symbols."""
     trimmed = F.btrim(text, F.lit(SPACES))
-    words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{SPACES}]+"))
-    capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]+", ""))
-    return {"A": F.size(words) < fewest_words,
+    words = F.split(trimmed, f"[{SPACES}]+")  # one empty word if there is none
+    return {"A": (F.size(words) < fewest_words) | (trimmed == "") & F.lit(fewest_words > 0),
             "B": 100 * F.size(F.array_distinct(words)) < distinct_percent * F.size(words),
-            "C": 100 * capitals > capital_percent * F.length(text),
-            "D": F.length(F.translate(text, symbols, "")) < F.length(text)}
+            "C": 100 * F.regexp_count(text, F.lit("[A-Z]")) > capital_percent * F.length(text),
+            "D": text.rlike(f"[{re.escape(symbols)}]")}
 
 
 def count_failures(documents: DataFrame, labels: DataFrame, filters: Mapping[str, Column], part: str = "lang") -> DataFrame:
