@@ -45,7 +45,7 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The character that stands for each byte in a byte-level vocabulary file: itself where it is
     visible, else the next one from 256 on."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -87,7 +87,7 @@ class BytePairCodec:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             stored = json.load(file)
-        letters, vocabulary = _byte_letters(), stored["model"]["vocab"]
+        letters, vocabulary = byte_letters(), stored["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in stored["model"]["merges"]]
         special = {t["content"].encode(): t["id"] for t in stored["added_tokens"]}
         size = max([*vocabulary.values(), *special.values()]) + 1

@@ -10,8 +10,10 @@ A new sequence is opened only if no open one has room.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cardpanel.llm import words as W
-from cardpanel.llm.byte_pairs import gather
+from cardpanel.llm.byte_pairs import byte_letters, gather
 from cardpanel.llm.rows import beside_id
 from cardpanel.session import materialize
 
@@ -30,11 +32,21 @@ END = 1
 #: Rows that one task packs, about. Every task leaves at most a few sequences with room.
 GROUP_ROWS = 16_384
 #: Distinct words a worker remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+
+
+#: Latin letters that no normal form changes, and marks that are pieces of their own beside ASCII letters and digits.
+LETTERS, MARKS = "A-Za-zÀ-ÖØ-öø-ÿ", ".,;:!?"
+SIMPLE_WORD = re.compile(f"[{LETTERS}]+")
+IS_MARK, IS_PLAIN = W.byte_set(MARKS.encode()), W.ALPHANUMERIC & (np.arange(256) < 128)
 
 
 class WordTokens:
-    """Token ids by a stored tokenizer whose tokens never cross white space; each distinct word is encoded once."""
+    """Token ids by a stored tokenizer whose tokens never cross white space; each distinct word is encoded once.
+
+    If the tokenizer lower-cases Latin words and parts them from marks, as is asked of it once, marks
+    are cut off here and such words go straight to its model, without its slow search for pieces.
+    """
 
     def __init__(self, stored: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks share the cores already
@@ -43,32 +55,58 @@ class WordTokens:
         self._tokenizer = Tokenizer.from_str(stored)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        self._as_letters = {b: letter for letter, b in byte_letters().items()}
+        letters = "".join(c for c in map(chr, range(0x41, 0x100)) if SIMPLE_WORD.fullmatch(c))
+        self._simple = (self._pieces(f"{letters}{MARKS}a") == [self._spelled(letters.lower()), MARKS, "a"]
+                        and not any(set(MARKS) & set(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()))
         self._forget()
 
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def _spelled(self, word: str) -> str:
+        """The word as byte-level vocabularies spell it."""
+        return word if word.isascii() else word.encode().decode("latin-1").translate(self._as_letters)
+
     def _forget(self) -> None:
         self._known, self._place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self._ids, self._ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _encode_words(self, words: list[str]) -> list[list[int]]:
+        simple = [self._simple and SIMPLE_WORD.fullmatch(word) is not None for word in words]
+        others = iter(self._tokenizer.encode_batch_fast([w for w, s in zip(words, simple) if not s], add_special_tokens=False))
+        tokenize = self._model.tokenize
+        return [[token.id for token in tokenize(self._spelled(word.lower()))] if s else next(others).ids
+                for word, s in zip(words, simple)]
+
     def encode(self, run: W.Texts) -> tuple[np.ndarray, np.ndarray]:
         """Ids of some texts, one after the other, and how many each has."""
-        found = W.words(run, W.SPACED)
+        cuts = run.offsets
+        if self._simple:
+            mark, plain = IS_MARK[run.data], IS_PLAIN[run.data]
+            cuts = np.union1d(cuts, np.flatnonzero(mark[1:] & plain[:-1] | mark[:-1] & plain[1:]) + 1)
+        found = W.words(W.Texts(run.first, run.data, cuts), W.SPACED)
         hashes, first, word = np.unique(found.hash, return_index=True, return_inverse=True)
         if len(self._known) > CACHED_WORDS:
             self._forget()
-        new = np.flatnonzero(~np.isin(hashes, self._known, assume_unique=True))
+        spot = np.searchsorted(self._known, hashes)
+        new = np.flatnonzero(np.r_[self._known, np.uint64(0)][spot] != hashes)
         if len(new):
             raw, at = run.data.tobytes(), first[new]
             spans = zip(found.starts[at].tolist(), found.ends[at].tolist())
-            coded = self._tokenizer.encode_batch_fast([raw[a:b].decode("utf-8") for a, b in spans], add_special_tokens=False)
-            ids = [c.ids for c in coded]
-            known, place = np.r_[self._known, hashes[new]], np.r_[self._place, len(self._ends) - 1 + np.arange(len(new))]
-            order = np.argsort(known)
-            self._known, self._place = known[order], place[order]
-            self._ids = np.r_[self._ids, np.array([i for word_ids in ids for i in word_ids], np.uint32)]
+            ids = self._encode_words([raw[a:b].decode("utf-8") for a, b in spans])
+            self._place = np.insert(self._place, spot[new], len(self._ends) - 1 + np.arange(len(new)))
+            self._known = np.insert(self._known, spot[new], hashes[new])
+            self._ids = np.r_[self._ids, np.fromiter(chain.from_iterable(ids), np.uint32)]
             self._ends = np.r_[self._ends, self._ends[-1] + np.cumsum([len(i) for i in ids])]
-        place = self._place[np.searchsorted(self._known, hashes)][word]
+            spot = np.searchsorted(self._known, hashes)
+        place = self._place[spot][word]
         low, sizes = self._ends[place], self._ends[place + 1] - self._ends[place]
-        return self._ids[gather(low, sizes)], W.sums(sizes, found.offsets)
+        ends = np.searchsorted(found.starts, run.offsets)
+        return self._ids[gather(low, sizes)], W.sums(sizes, ends)
 
 
 def cut_documents(documents: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
