@@ -124,14 +124,16 @@ class Page(HTMLParser):
             if node.parent >= 0:
                 for total in (text, links, tags, paragraphs):
                     total[node.parent] += total[i]
+        place = np.zeros(n)
+        for node in self.nodes:
+            place[node.children] = np.arange(len(node.children))
         rows = np.zeros((n, 16))
         for i, node in enumerate(self.nodes):
             siblings = self.nodes[node.parent].children if node.parent >= 0 else [i]
             around = text[node.parent] if node.parent >= 0 else text[i]
-            place = siblings.index(i) if len(siblings) < 50 else 25
             good, bad = (sum(name in names for name in node.names) for names in (GOOD_NAMES, BAD_NAMES))
             rows[i] = (math.log1p(text[i]), text[i] / tags[i], links[i] / max(1, text[i]), math.log1p(paragraphs[i]), math.log1p(tags[i]),
-                       node.depth, place / len(siblings), min(len(siblings), 50), text[i] / max(1, around), text[i] / max(1, text[0]),
+                       node.depth, place[i] / len(siblings), min(len(siblings), 50), text[i] / max(1, around), text[i] / max(1, text[0]),
                        good, bad, node.tag in BAD_TAGS, node.tag in ("article", "main"), node.tag in INLINE, re.fullmatch("h[1-6]|p|li|pre|blockquote|td", node.tag) is not None)
         return rows
 
@@ -266,9 +268,17 @@ class BoostedTrees:
 
 
 def fit_extractor(pages: DataFrame, seed: int = 5) -> BoostedTrees | None:
-    """Learn from at most SAMPLE_PAGES pages, chosen by a hash of their id; None if none has an article."""
-    rows = pages.where("html rlike '(?i)<(article|main)[ >]'").select("page_id", "html").orderBy(
-        F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).collect()
+    """Learn from at most SAMPLE_PAGES pages, chosen by a hash of their id; None if none has an article.
+
+    The choice is made among ids and hashes, so only the chosen pages ever reach the driver. Pages
+    without an id are not learned from, and repeated ones once.
+    """
+    marked = pages.where("page_id IS NOT NULL AND html rlike '(?i)<(article|main)[ >]'").select(
+        "page_id", F.xxhash64("html").alias("version"), "html")
+    order = [F.xxhash64("page_id"), "page_id", "version"]
+    chosen = marked.select("page_id", "version").distinct().orderBy(*order).limit(SAMPLE_PAGES)
+    rows = (marked.join(F.broadcast(chosen), ["page_id", "version"]).groupBy("page_id", "version")
+            .agg(F.min("html").alias("html")).orderBy(*order).collect())
     rng, x, y = random.Random(seed), [], []
     articles = [re.search(r"(?is)<(article|main)\b[^>]*>(.*?)(</\1>|$)", r.html)[2] for r in rows]
     filler = [text for a in articles if (text := " ".join(re.sub(r"<[^>]*>", " ", a).split()))]

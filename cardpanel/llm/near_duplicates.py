@@ -183,8 +183,10 @@ def _members(documents: DataFrame, profiles: DataFrame, size: int, similarity: i
     left = materialize(copies.join(first, "set_id", "left").where(private <= spare)
                        .select("doc_id", F.col("n").alias("n_shingles")), "open-documents")
     count, tokens = left.agg(F.count("*"), F.sum("n_shingles")).first()
-    ids = left.select("doc_id")
-    texts = documents.join(F.broadcast(ids) if count <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+    ids = left.select(F.col("doc_id").alias("open_id"))
+    ids = F.broadcast(ids) if count <= BROADCAST_IDS else ids
+    # Null-safe: some sets are only those of documents without an id.
+    texts = documents.join(ids, F.col("doc_id").eqNullSafe(F.col("open_id")), "left_semi")
     counted = (_token_rows(texts, size, 1, _parts(spark, tokens or 0)).groupBy("part")
                .applyInArrow(_shared_tokens, "set_id long, n long, holders long, token long").groupBy("set_id")
                .agg(F.first("n").alias("n"), F.sum("holders").alias("holders"),

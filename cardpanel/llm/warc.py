@@ -40,9 +40,10 @@ _BUNDLE = ("bundle string, content binary, "
 
 def _record(page: dict, written: str) -> bytes:
     refers_to = page["refers_to"]
+    own_id = f"urn:page:{page['page_id']}" if page["page_id"] is not None else f"urn:sha1:{page['payload_digest']}"
     block = HTTP_HEAD + ((page["html"] or "").encode() if refers_to is None else b"")
     head = [b"WARC/1.1", b"WARC-Type: " + (b"response" if refers_to is None else b"revisit"),
-            f"WARC-Record-ID: <urn:page:{page['page_id']}>".encode(), f"WARC-Date: {written}".encode(),
+            f"WARC-Record-ID: <{own_id}>".encode(), f"WARC-Date: {written}".encode(),
             f"WARC-Payload-Digest: sha1:{page['payload_digest']}".encode(), f"X-Payload-Length: {page['payload_bytes']}".encode()]
     if page["url"]:
         # Line breaks and other control characters would end the header.
@@ -86,18 +87,23 @@ class _Bundle:
 def write_bundles(pages: DataFrame, written: str = WRITTEN) -> DataFrame:
     """The bundles of all pages (page_id, url, html): bundle (SHA-1 of content), content and records.
 
-    A null html is an empty payload. Rows without a page_id can't be referred to or
-    found again and are left out.
+    A null html is an empty payload. Every row has a record: one without a page_id is
+    never referred to but may revisit a page, and of rows that repeat a page_id each has the payload of
+    its own html. An empty table gives no bundles.
     """
-    pages = pages.select("page_id", "url", "html").where("page_id is not null")
+    pages = pages.select("page_id", "url", "html")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     digests = [F.sha1(payload).alias("payload_digest"), F.length(payload).cast("long").alias("payload_bytes")]
     large = pages.select("page_id", *digests).where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES)
-    kept = large.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = large.join(kept, "payload_digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    kept = (large.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
+            .where("n > 1 and refers_to is not null"))
+    revisits = (large.join(kept, "payload_digest").where("page_id is null or page_id <> refers_to")
+                .select(F.col("page_id").alias("visitor"), F.col("payload_digest").alias("visited"), "refers_to").distinct())
     few = revisits.count() <= BROADCAST_REVISITS
-    rows = pages.join(F.broadcast(revisits) if few else revisits, "page_id", "left").select(
-        F.col("page_id").cast("string").alias("page_id"), "url", "html", *digests, F.col("refers_to").cast("string").alias("refers_to"))
+    same = F.col("page_id").eqNullSafe(F.col("visitor")) & (F.col("payload_digest") == F.col("visited"))
+    rows = pages.select("*", *digests).join(F.broadcast(revisits) if few else revisits, same, "left").select(
+        F.col("page_id").cast("string").alias("page_id"), "url", "html", "payload_digest", "payload_bytes",
+        F.col("refers_to").cast("string").alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle, size = _Bundle(), 0
@@ -133,7 +139,7 @@ def _parse(record: bytes) -> dict:
     head, _, block = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = block[:int(fields["Content-Length"])]
-    page = lambda name: fields[name][len("<urn:page:"):-1] if name in fields else None
+    page = lambda name: fields[name][len("<urn:page:"):-1] if fields.get(name, "").startswith("<urn:page:") else None
     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
     payload = block[len(HTTP_HEAD):]
     if fields["WARC-Type"] == "response" and hashlib.sha1(payload).hexdigest() != digest:

@@ -8,6 +8,7 @@ multiple of the longest text.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -59,16 +60,24 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
+#: Spans longer than this are hashed byte by byte: sums modulo a power of two repeat for some regular long ones.
+LONG_SPAN = 256
+
+
 class SpanHasher:
-    """Hashes of byte spans inside one block, each in constant time."""
+    """Hashes of byte spans inside one block, each in constant time unless it is very long."""
 
     def __init__(self, data: np.ndarray):
+        self._data = data
         powers, self._inverse = _power_tables(len(data) + 1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_VALUE[data] * powers[:len(data)], out=self._sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+        hashes = mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts])
+        for i in np.flatnonzero(ends - starts > LONG_SPAN).tolist():
+            hashes[i] = int.from_bytes(hashlib.blake2b(self._data[starts[i]:ends[i]], digest_size=8).digest(), "little")
+        return hashes
 
 
 @dataclass

@@ -1,6 +1,8 @@
 """Page operators on small pages made up for these tests."""
 
 import hashlib
+import subprocess
+import sys
 
 import numpy as np
 import zstandard
@@ -71,3 +73,36 @@ def test_nothing_is_kept_below_a_dropped_node():
     page = html_text.Page("<div><p>a</p><p>b</p></div>")
     kept = page.choose(np.array([0.9, 0.01, 0.9, 0.2]))
     assert not kept[1:].any()
+
+
+def test_archives_keep_repeated_and_missing_ids(spark):
+    a, b, c = ("<p>" + letter * 1200 for letter in "abc")
+    rows = [(1, "u", a, "x"), (1, "u", b, "x"), (2, "v", a, "x"), (None, "w", c, "x"), (None, "w", b, "x"), (None, "w", "small", "x")]
+    table = spark.createDataFrame(rows, PAGES)
+    found = warc.read_bundles(warc.write_bundles(table)).collect()
+    digest = lambda html: hashlib.sha1(html.encode()).hexdigest()
+    assert sorted(((r.page_id, r.payload_digest, r.refers_to) for r in found), key=str) == sorted(
+        [("1", digest(a), "2"), ("1", digest(b), None), ("2", digest(a), None), (None, digest(c), None),
+         (None, digest(b), "1"), (None, digest("small"), None)], key=str)
+    assert {bytes(r.payload).decode() for r in found if r.payload is not None} == {a, b, c, "small"}
+    assert warc.read_bundles(warc.write_bundles(table.limit(0))).collect() == []
+
+
+FIT_FROM_MANY_PARTITIONS = """
+from pyspark.sql import SparkSession, functions as F
+from cardpanel.llm.html_text import fit_extractor
+spark = (SparkSession.builder.master("local[4]").config("spark.driver.maxResultSize", "4m")
+         .config("spark.ui.enabled", "false").getOrCreate())
+words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(50)), lambda k: F.sha2(F.concat("id", k).cast("binary"), 256)))
+pages = spark.range(0, 4000, 1, 40).select(F.col("id").alias("page_id"), F.concat(F.lit("<article><p>"), words).alias("html"))
+assert fit_extractor(pages) is not None
+"""
+
+
+def test_only_chosen_pages_reach_the_driver():
+    subprocess.run([sys.executable, "-c", FIT_FROM_MANY_PARTITIONS], check=True, timeout=300)
+
+
+def test_each_child_has_its_own_place():
+    page = html_text.Page("<div>" + "<p>a</p>" * 80 + "</div>")
+    assert len(set(page.features()[-80:, 6])) == 80

@@ -212,5 +212,21 @@ def test_vocabulary_letters_cover_all_bytes():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
         vocabulary = json.load(file)["model"]["vocab"]
-    letters = byte_pairs._byte_letters()
+    letters = byte_pairs.byte_letters()
     assert sorted(letters.values()) == list(range(256)) and letters.keys() <= vocabulary.keys()
+
+
+def test_regular_long_words_stay_apart(spark):
+    """The word of Thue and Morse and its complement agree in many sums of powers."""
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    texts = ["".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits)]
+    coded = byte_pairs.encode_documents(documents(spark, texts).coalesce(1), decoded=True).orderBy("doc_id").collect()
+    assert [r.decoded for r in coded] == texts
+    assert len({r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}) == 2
+
+
+def test_near_copies_without_an_id_are_linked(spark):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(5, " ".join(words)), (None, " ".join([*words[:-1], "other"])), (9, "a text of its own")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id is None, r.component_id) for r in found) == [(False, 5), (False, 9), (True, 5)]
