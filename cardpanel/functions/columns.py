@@ -37,6 +37,12 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def finite(c) -> Column:
+    """A finite number as a double, anything else as null."""
+    c = col_of(c).cast("double")
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
+
+
 def finite_or_zero(c) -> Column:
     """NULL, NaN and +/-Infinity become 0.0; finite values pass through."""
     c = col_of(c).cast("double")

@@ -10,15 +10,16 @@ twelve cells; nothing leaves the JVM.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardpanel.functions.columns import (CRITICAL_SHARE, DEFAULT_LIMIT, LATE_TOLERANCE,
-                                         RATIO_EPSILON, present_or_zero)
+                                         RATIO_EPSILON, late_flag, payment_ratio, present_or_zero)
 from cardpanel.session import materialize
 from cardpanel.operators.panel import (MAX_PERIOD, axis_array, axis_mask, clean_histories,
-                                       statement_cells, valid_periods)
+                                       statement_cells, user_histories, valid_periods)
 
 BEHAVIOR_FEATURES = ["feat_max_late_streak", "feat_pay_velocity", "critical_utilization_count"]
 MAGNITUDE_FEATURES = ["mean_bill_amt", "max_bill_amt", "mean_pay_amt", "sum_pay_amt"]
@@ -113,6 +114,59 @@ def behavioral_features(statements: DataFrame, accounts: DataFrame,
     return out.select(*FEATURE_COLUMNS)
 
 
+def _cycle_features(histories: DataFrame, axis: int, cycles: Sequence[int], max_period: int) -> DataFrame:
+    """The features after each of ``cycles`` from one scan over the periods in the bit mask ``axis``.
+
+    The scan keeps the longest streak and the critical periods so far; the rest is a lookup.
+    """
+    periods = [m for m in range(max_period + 1) if axis >> m & 1]
+    h = histories.withColumn("_axis", F.array(*map(F.lit, periods)))
+    h = h.withColumns({"_b": _dense("bill", F.col("_axis"), max_period), "_p": _dense("pay", F.col("_axis"), max_period)})
+    h = h.withColumns({
+        "_late": F.zip_with("_b", "_p", lambda b, p: late_flag(b, p)), "_r": F.zip_with("_b", "_p", lambda b, p: payment_ratio(b, p)),
+        "_high": F.transform("_b", lambda b: F.coalesce(
+            ((b > CRITICAL_SHARE * F.col("limit_bal")) & (F.col("limit_bal") != 0)).cast("int"), F.lit(0)))})
+    h = h.withColumn("_after", F.expr(
+        "aggregate(arrays_zip(_late, _high), named_struct('streak', 0, 'best', 0, 'critical', 0,"
+        " 'all', cast(array() as array<struct<best: int, critical: int>>)), (a, x) -> named_struct("
+        "'streak', IF(x._late = 1, a.streak + 1, 0), 'best', greatest(a.best, IF(x._late = 1, a.streak + 1, 0)),"
+        " 'critical', a.critical + x._high, 'all', concat(a.all, array(named_struct("
+        "'best', greatest(a.best, IF(x._late = 1, a.streak + 1, 0)), 'critical', a.critical + x._high)))), a -> a.all)"))
+    rows = []
+    for cycle in cycles:
+        seen = F.col("period_mask").bitwiseAND((2 << cycle) - 1)
+        last = sum(m <= cycle for m in periods) - 1
+        ratio = lambda k: F.get("_r", F.lit(k))
+        velocity = (ratio(last) - ratio(last - 2)) / 2 if last >= 2 else -ratio(0) / 2
+        rows.append(F.when((seen > 0) & (F.coalesce("first_conflict", F.lit(max_period + 1)) > cycle), F.struct(
+            F.lit(cycle).alias("run_period"), F.get("_after", F.lit(last))["best"].alias("feat_max_late_streak"),
+            (velocity + 0.0).alias("feat_pay_velocity"), F.get("_after", F.lit(last))["critical"].alias("critical_utilization_count"),
+            (F.length(F.bin(seen)) - 1).alias("as_of_period"))))
+    return h.select("user_id", F.inline(F.array_compact(F.array(*rows)))).select("run_period", *FEATURE_COLUMNS)
+
+
+def feature_history(statements: DataFrame, accounts: DataFrame, max_period: int = MAX_PERIOD) -> DataFrame:
+    """The feature table as each cycle's run would have made it: ``run_period`` and its columns.
+
+    Equal, for each period p, to :func:`behavioral_features` over the rows of periods 0 to p, but the
+    feed is read and shuffled once. A user is absent from the first period with conflicting rows
+    on. The shared axis of p holds the periods that users kept until p have; cycles
+    whose axes continue each other, as a rule all, come from the same scan.
+    """
+    conflict = F.min(F.when(~F.col("single"), F.col("month_idx"))).alias("first_conflict")
+    hist = materialize(user_histories(statement_cells(statements, max_period), max_period + 1, [conflict]), "histories")
+    kept = F.coalesce("first_conflict", F.lit(max_period + 1))
+    masks = hist.agg(*[F.coalesce(F.bit_or(F.when(kept > p, F.col("period_mask").bitwiseAND((2 << p) - 1))), F.lit(0))
+                       for p in range(max_period + 1)]).first()
+    scans = []
+    for p in range(max_period, -1, -1):
+        if not scans or scans[-1][0] & ((2 << p) - 1) != masks[p]:
+            scans.append((masks[p], []))
+        scans[-1][1].append(p)
+    hist = attach_limit(hist, account_limits(accounts))
+    return reduce(DataFrame.unionByName, [_cycle_features(hist, axis, cycles, max_period) for axis, cycles in scans])
+
+
 def magnitude_features(panel: DataFrame) -> DataFrame:
     """``mean_bill_amt, max_bill_amt, mean_pay_amt, sum_pay_amt`` per user.
 

@@ -9,6 +9,8 @@ step ever gathers an unbounded group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,8 +55,8 @@ def statement_cells(statements: DataFrame, max_period: int = MAX_PERIOD) -> Data
                  F.min("is_default").alias("label_lo")))
 
 
-def user_histories(cells: DataFrame, periods: int = PERIODS) -> DataFrame:
-    """Pivot the cells of each user into one fixed-width row.
+def user_histories(cells: DataFrame, periods: int = PERIODS, more: Sequence[Column] = ()) -> DataFrame:
+    """Pivot the cells of each user into one fixed-width row; ``more`` are further aggregates.
 
     Columns: ``clean`` (no conflicting cell), ``period_mask`` (bit k set when the
     user has a cell for period k), ``as_of_period`` (largest period),
@@ -72,7 +74,7 @@ def user_histories(cells: DataFrame, periods: int = PERIODS) -> DataFrame:
              for k in range(periods)]
     aggs += [F.max(F.when(F.col("month_idx") == k, F.col("pay_amt"))).alias(f"pay_m{k}")
              for k in range(periods)]
-    return cells.groupBy("user_id").agg(*aggs)
+    return cells.groupBy("user_id").agg(*aggs, *more)
 
 
 def clean_histories(statements: DataFrame, max_period: int = MAX_PERIOD) -> DataFrame:

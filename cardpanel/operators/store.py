@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardpanel.functions.columns import decimal_text, store_key
@@ -27,16 +27,20 @@ def latest_updates(updates: DataFrame, order: Sequence[str] = UPDATE_ORDER) -> D
     return latest_per_key(updates.select(*cols), ["user_id"], list(order))
 
 
+def field_entries(fields: Sequence[str] = FEATURE_FIELDS) -> Column:
+    """The columns ``fields`` as stored entries; missing values are written as 0."""
+    return F.array(*[F.struct(F.lit(f).alias("name"),
+                              decimal_text(F.coalesce(F.col(f).cast("double"), F.lit(0.0))).alias("value"))
+                     for f in fields])
+
+
 def encode_records(features: DataFrame, fields: Sequence[str] = FEATURE_FIELDS,
                    id_col: str = "user_id", keep: Sequence[str] = ()) -> DataFrame:
     """``record_key`` and the new ``fields`` array; missing values are written as 0.
 
     Columns named in ``keep`` are passed on.
     """
-    entries = [F.struct(F.lit(f).alias("name"),
-                        decimal_text(F.coalesce(F.col(f).cast("double"), F.lit(0.0))).alias("value"))
-               for f in fields]
-    return features.select(store_key(id_col).alias("record_key"), F.array(*entries).alias("new_fields"), *keep)
+    return features.select(store_key(id_col).alias("record_key"), field_entries(fields).alias("new_fields"), *keep)
 
 
 def merge_fields(old: Column, new: Column) -> Column:
@@ -64,6 +68,35 @@ def upsert(store: DataFrame, records: DataFrame, saved_at: Column | None = None)
                     F.when(same, F.col("saved_at")).otherwise(stamp).alias("saved_at"))
 
 
+def updates_as_of(requests: DataFrame, updates: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+    """Each request with the update that its user's record showed when it arrived.
+
+    Adds ``update``: of the user's updates published at or before ``received_at`` the greatest by
+    ``UPDATE_ORDER``, with its features; null if there is none. Requests carry the id as text.
+
+    The greatest update so far is a running maximum over a user's time line, cut into
+    slices. What earlier slices leave is carried into each as a first update, so even a user with
+    a large share of all rows is spread over one task per slice.
+    """
+    time_slice = lambda at: F.floor(F.unix_seconds(F.col(at).cast("timestamp")) / slice_seconds)
+    version = F.struct(*UPDATE_ORDER, *FEATURE_FIELDS)
+    published = updates.select(F.col("user_id").cast("string").alias("_user"), time_slice("published_at").alias("_slice"),
+                               F.col("published_at").alias("_at"), version.alias("update"))
+    asked = requests.select(F.col("user_id").alias("_user"), time_slice("received_at").alias("_slice"),
+                            F.col("received_at").alias("_at"), F.struct("*").alias("_request"))
+    earlier = Window.partitionBy("_user").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (published.select("_user", "_slice", "update")
+               .unionByName(asked.select("_user", "_slice"), allowMissingColumns=True)
+               .groupBy("_user", "_slice").agg(F.max("update").alias("update"))
+               .withColumn("update", F.max("update").over(earlier)).where("update IS NOT NULL"))
+    # At the same moment an update comes before a request; what is carried comes first.
+    so_far = Window.partitionBy("_user", "_slice").orderBy("_at", F.col("_request").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    events = asked.unionByName(published, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
+    return (events.withColumn("update", F.max("update").over(so_far)).where("_request IS NOT NULL")
+            .select("_request.*", "update"))
+
+
 def store_rows(store: DataFrame) -> DataFrame:
     """One row per key and field: ``record_key, field, value``."""
     return store.select("record_key", F.inline("fields")).withColumnRenamed("name", "field")

@@ -27,6 +27,11 @@ def feature_engineering_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.behavioral_features(statements, accounts)
 
 
+def backfill_feature_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table of every past cycle, written once and returned with its ``run_period``."""
+    return materialize(feat.feature_history(*_inputs(spark, data_dir)), "feature-history")
+
+
 def features_with_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behavioural plus magnitude features and the first label, per kept user.
 

@@ -149,3 +149,28 @@ def approx_roc_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                  ["model_version"])
     return (_models(log).join(auc, "model_version", "left")
             .select("model_version", F.coalesce("n", F.lit(0)).alias("n"), "auc"))
+
+
+def approval_threshold_curve(spark: SparkSession, data_dir: str, slices: int = 1000) -> DataFrame:
+    """Approved applicants and their defaults at every score that could be the cut-off, per model.
+
+    Equal scores are folded first; running totals go over slices of the score range and then inside
+    each slice, so no task orders all scores of a model.
+    """
+    p = F.col("probability")
+    counts = (read_table(spark, data_dir, "score_log")
+              .where((F.col("sample") == "test") & p.isNotNull() & ~F.isnan(p) & F.col("outcome").isNotNull())
+              .groupBy("model_version", (p + 0.0).alias("threshold"))
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("outcome") == 1).alias("defaults"))
+              .withColumn("slice", F.floor(F.col("threshold") * slices)))
+    model = Window.partitionBy("model_version")
+    earlier = model.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c: F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before")
+    totals = counts.groupBy("model_version", "slice").agg(F.sum("n").alias("n"), F.sum("defaults").alias("defaults"))
+    totals = totals.select("model_version", "slice", before("n"), before("defaults"), F.sum("n").over(model).alias("total"))
+    inside = Window.partitionBy("model_version", "slice").orderBy("threshold")
+    return (counts.withColumns({c: F.sum(c).over(inside) for c in ("n", "defaults")}).join(totals, ["model_version", "slice"])
+            .withColumns({"approved": F.col("n") + F.col("n_before"), "approved_defaults": F.col("defaults") + F.col("defaults_before")})
+            .select("model_version", "threshold", "approved", "approved_defaults",
+                    (F.col("approved") / F.col("total")).alias("approval_share"),
+                    (F.col("approved_defaults") / F.col("approved")).alias("default_rate")))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardpanel.functions.columns import REJECTED, credit_decision
+from cardpanel.functions.columns import REJECTED, credit_decision, finite
 from cardpanel.operators import store as st
 from cardpanel.operators.scoring import load_linear_model
 from cardpanel.operators.windows import latest_per_key
-from cardpanel.plans.features import features_with_magnitudes
+from cardpanel.plans.features import feature_engineering_run, features_with_magnitudes
+from cardpanel.session import materialize
 from cardpanel.sources.tables import read_table
 
 HYBRID_MODEL = "hybrid_lr_v1"
@@ -98,6 +99,12 @@ def approx_daily_requesters(spark: SparkSession, data_dir: str, rsd: float = 0.0
         F.approx_count_distinct(uid, rsd).alias("requesters"))
 
 
+def request_values() -> dict[str, Column]:
+    """Model inputs of looked-up requests: stored features and the request's amounts, missing as 0."""
+    values = {f: F.coalesce(st.field_value(F.col("fields"), f), F.lit(0.0)) for f in st.FEATURE_FIELDS}
+    return values | {f: F.coalesce(F.col(f), F.lit(0.0)) for f in REQUEST_AMOUNTS}
+
+
 def score_requests(requests: DataFrame, store: DataFrame, weights: DataFrame,
                    model_id: str = HYBRID_MODEL) -> DataFrame:
     """Look up, overlay application amounts, score with the fixed model and decide.
@@ -105,16 +112,19 @@ def score_requests(requests: DataFrame, store: DataFrame, weights: DataFrame,
     Stored behavioural fields (missing as 0) are combined with the request's
     amounts (null as 0); requests without a record get no probability.
     """
+    return score_looked_up(st.lookup(requests, store), weights, model_id)
+
+
+def score_looked_up(j: DataFrame, weights: DataFrame, model_id: str = HYBRID_MODEL) -> DataFrame:
+    """Score and decide requests that already carry their ``status`` and stored ``fields``."""
     model = load_linear_model(weights, model_id)
-    j = st.lookup(requests, store)
-    values = {f: F.coalesce(st.field_value(F.col("fields"), f), F.lit(0.0))
-              for f in st.FEATURE_FIELDS}
-    values.update({f: F.coalesce(F.col(f), F.lit(0.0)) for f in REQUEST_AMOUNTS})
+    values = request_values()
     missing = [f for f in model.features if f not in values]
     if missing:
         raise KeyError(f"model {model_id} needs features the request path lacks: {missing}")
     p = F.when(F.col("status") == 200, model.probability(values))
-    return j.select("request_id", "user_id", "status", p.alias("probability"), "received_at") \
+    return j.select("request_id", "user_id", "status", p.alias("probability"), "received_at",
+                    *[c for c in ("update_id",) if c in j.columns]) \
         .withColumn("decision", credit_decision("probability"))
 
 
@@ -125,6 +135,52 @@ def score_loan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select("request_id", "user_id", "status", "probability", "decision")
 
 
+def replay_request_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every request got, by the store as it stood when the request arrived.
+
+    The first snapshot counts as older than all requests; ``update_id`` names the update that the
+    user's record showed.
+    """
+    requests = st.updates_as_of(unique_requests(spark, data_dir), read_table(spark, data_dir, "feature_updates"))
+    found = st.lookup(requests, read_table(spark, data_dir, "online_records")).select("*", "update.*")
+    updated = F.col("update").isNotNull()
+    found = (found.withColumn("fields", F.when(updated, st.merge_fields(F.col("fields"), st.field_entries())).otherwise(F.col("fields")))
+             .withColumn("status", st.lookup_status(F.col("user_id"), F.col("fields").isNotNull())))
+    return score_looked_up(found, read_table(spark, data_dir, "model_weights")).select(
+        "request_id", "user_id", "status", "update_id", "probability", "decision")
+
+
+def reconcile_feature_stores(spark: SparkSession, data_dir: str, tolerance: float = 1e-6) -> DataFrame:
+    """Every value on which the online store and freshly computed features disagree."""
+    offline = feature_engineering_run(spark, data_dir).select(
+        st.store_key("user_id").alias("record_key"),
+        F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), finite(F.col(f)).alias("offline_value"))
+                           for f in st.FEATURE_FIELDS])))
+    online = read_table(spark, data_dir, "online_records").select(
+        "record_key", F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), finite(st.field_value(F.col("fields"), f)).alias("online_value"))
+                                         for f in st.FEATURE_FIELDS])))
+    issue = (F.when(F.col("online_value").isNull() & F.col("offline_value").isNotNull(), "missing_online")
+             .when(F.col("offline_value").isNull() & F.col("online_value").isNotNull(), "missing_offline")
+             .when(F.abs(F.col("offline_value") - F.col("online_value")) > tolerance, "differs"))
+    return (offline.join(online, ["record_key", "feature"], "full_outer").withColumn("issue", issue)
+            .where("issue IS NOT NULL").select("record_key", "feature", "issue", "offline_value", "online_value"))
+
+
+def explain_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature moved a rejected request's score against the average scored request."""
+    model = load_linear_model(read_table(spark, data_dir, "model_weights"), HYBRID_MODEL)
+    found = _looked_up(spark, data_dir).where("status = 200")
+    values = request_values()
+    scored = materialize(found.select("request_id", *[values[f].alias(f) for f in model.features],
+                                      credit_decision(model.probability(values)).alias("decision")), "scored-requests")
+    means = scored.agg(*[F.avg(f).alias(f) for f in model.features]).first()
+    parts = F.array(*[F.struct((-(F.col(f) - F.lit(means[f])) * weight).alias("less"), F.lit(f).alias("feature"),
+                               F.col(f).alias("value")) for f, weight in model.terms])
+    ranked = scored.where(F.col("decision") == REJECTED).select("request_id", F.posexplode(F.array_sort(parts)).alias("place", "part"))
+    return ranked.select("request_id", "part.feature", "part.value", (-F.col("part.less")).alias("contribution"),
+                         (F.col("place") + 1).alias("rank"))
+
+
 def daily_decision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approved and rejected requests per day of arrival with the reject share."""
     s = score_requests(unique_requests(spark, data_dir), read_table(spark, data_dir, "online_records"),

@@ -28,6 +28,10 @@ JOBS = {
     "score_loan_requests": serving.score_loan_requests,
     "daily_decision_summary": serving.daily_decision_summary,
     "score_all_users": serving.score_all_users,
+    "replay_request_decisions": serving.replay_request_decisions,
+    "reconcile_feature_stores": serving.reconcile_feature_stores,
+    "explain_rejections": serving.explain_rejections,
+    "approval_threshold_curve": monitoring.approval_threshold_curve,
     "model_stability_check": monitoring.model_stability_check,
     "daily_score_drift": monitoring.daily_score_drift,
     "feature_drift_report": monitoring.feature_drift_report,
