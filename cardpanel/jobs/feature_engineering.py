@@ -5,9 +5,9 @@
 Reads ``statements`` and ``accounts`` from the input folder, reports the
 panel's rule violations, writes the quarantined users, the feature table
 (``features``), replaces the offline table (with ``as_of_period``) and merges
-every user's row under ``customer:<user_id>`` into the newest online store
-snapshot, written as the next one.  ``--store`` names the store to start from
-while there is no snapshot yet.
+every user's row under ``customer:<user_id>`` into the newest version of the online
+store, which gives the next one.  ``--store`` names the store to start from
+while there is no version yet.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from cardpanel.operators.panel import (MAX_PERIOD, axis_mask, statement_cells, u
                                        validate_panel)
 from cardpanel.session import build_session
 from cardpanel.sources.files import offline_store_write
+from cardpanel.sources.online_store import OnlineStore
 from cardpanel.sources.tables import SCHEMAS, read_table
-from cardpanel.streaming.snapshots import read_newest, write_next
 
 
 def publish_features(spark: SparkSession, input_dir: str, output_dir: str,
@@ -44,9 +44,9 @@ def publish_features(spark: SparkSession, input_dir: str, output_dir: str,
     features.write.mode("overwrite").parquet(f"{output_dir}/features")
     table = spark.read.parquet(f"{output_dir}/features")
     offline_store_write(table, f"{output_dir}/offline")
-    store_root = f"{output_dir}/online_store"
-    base = read_newest(spark, store_root, SCHEMAS["online_records"], store_path)
-    report["online_snapshot"] = write_next(st.upsert(base, st.encode_records(table)), store_root)
+    store = OnlineStore(spark, f"{output_dir}/online_store")
+    store.start(spark.read.schema(SCHEMAS["online_records"]).parquet(store_path) if store_path else None)
+    report["online_version"] = store.sync(st.encode_records(table))
     report["quarantined_users"] = quarantine.count()
     report["users"] = table.count()
     hist.unpersist()
@@ -57,7 +57,7 @@ def main(argv=None) -> None:
     ap = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     ap.add_argument("--input", required=True)
     ap.add_argument("--output", required=True)
-    ap.add_argument("--store", default=None, help="online store to start from before the first snapshot")
+    ap.add_argument("--store", default=None, help="online store to start from before there is a version")
     args = ap.parse_args(argv)
     spark = build_session("cardpanel-features")
     print(json.dumps(publish_features(spark, args.input, args.output, args.store)))

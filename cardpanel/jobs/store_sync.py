@@ -2,9 +2,8 @@
 
     python -m cardpanel.jobs.store_sync --updates PATH --output DIR [--store PATH]
 
-Each user's latest update is merged field by field into the newest store
-snapshot of the output folder (at first into ``--store``), and the result is
-written as the next snapshot.  Changed records carry the time at which their
+Each user's latest update is merged field by field into the newest version of the
+store in the output folder (at first into ``--store``), which gives the next version.  Changed records carry the time at which their
 update was published, so a rerun on the same updates writes the same store.
 """
 
@@ -17,24 +16,25 @@ from pyspark.sql import functions as F
 
 from cardpanel.operators import store as st
 from cardpanel.session import build_session
+from cardpanel.sources.online_store import OnlineStore
 from cardpanel.sources.tables import SCHEMAS
-from cardpanel.streaming.snapshots import read_newest, write_next
 
 
 def sync_store(spark: SparkSession, updates_path: str, output_dir: str,
-               store_path: str | None = None) -> str:
-    """Write the next store snapshot and return its path."""
+               store_path: str | None = None) -> int:
+    """Write the next version of the store and return its number."""
     updates = spark.read.schema(SCHEMAS["feature_updates"]).parquet(updates_path)
     records = st.encode_records(st.latest_updates(updates), keep=["published_at"])
-    base = read_newest(spark, output_dir, SCHEMAS["online_records"], store_path)
-    return write_next(st.upsert(base, records, F.col("published_at")), output_dir)
+    store = OnlineStore(spark, output_dir)
+    store.start(spark.read.schema(SCHEMAS["online_records"]).parquet(store_path) if store_path else None)
+    return store.sync(records, F.col("published_at"))
 
 
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     ap.add_argument("--updates", required=True)
     ap.add_argument("--output", required=True)
-    ap.add_argument("--store", default=None, help="online store to start from before the first snapshot")
+    ap.add_argument("--store", default=None, help="online store to start from before there is a version")
     args = ap.parse_args(argv)
     print(sync_store(build_session("cardpanel-store-sync"), args.updates, args.output, args.store))
 

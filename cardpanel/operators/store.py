@@ -52,20 +52,26 @@ def merge_fields(old: Column, new: Column) -> Column:
     return F.concat(kept, new)
 
 
-def upsert(store: DataFrame, records: DataFrame, saved_at: Column | None = None) -> DataFrame:
+def upsert(store: DataFrame, records: DataFrame, saved_at: Column | None = None, change: str | None = None) -> DataFrame:
     """Merge encoded records (``record_key, new_fields``) into a store snapshot.
 
     A full outer join on the key: both sides hold one row per key, so neither
     side can be skewed by a hot user.  ``saved_at`` (now, by default) stamps
     only records whose fields change, so merging the same records again gives
-    the same store.
+    the same store.  ``change`` names a further column: ``added``, ``changed`` (a number of the record gets
+    another value), ``same``, or null for records that the merge leaves alone.
     """
     j = store.select("record_key", "fields", "saved_at").join(records, "record_key", "full_outer")
     stamp = saved_at if saved_at is not None else F.current_timestamp().cast("timestamp_ntz")
     merged = merge_fields(F.col("fields"), F.col("new_fields"))
     same = F.array_sort("fields").eqNullSafe(F.array_sort(merged))
-    return j.select("record_key", merged.alias("fields"),
-                    F.when(same, F.col("saved_at")).otherwise(stamp).alias("saved_at"))
+    if change:
+        other = F.exists("new_fields", lambda f: ~F.try_element_at(F.map_from_entries("fields"), f["name"])
+                         .try_cast("double").eqNullSafe(f["value"].try_cast("double")))
+        j = j.withColumn(change, F.when(F.col("new_fields").isNull(), None).when(F.col("fields").isNull(), "added")
+                         .when(other, "changed").otherwise("same"))
+    return j.select("record_key", merged.alias("fields"), F.when(same, F.col("saved_at")).otherwise(stamp).alias("saved_at"),
+                    *([change] if change else []))
 
 
 def updates_as_of(requests: DataFrame, updates: DataFrame, slice_seconds: int = 3600) -> DataFrame:

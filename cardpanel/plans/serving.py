@@ -10,7 +10,8 @@ from cardpanel.operators import store as st
 from cardpanel.operators.scoring import load_linear_model
 from cardpanel.operators.windows import latest_per_key
 from cardpanel.plans.features import feature_engineering_run, features_with_magnitudes
-from cardpanel.session import materialize
+from cardpanel.session import materialize, scratch_path
+from cardpanel.sources.online_store import OnlineStore
 from cardpanel.sources.tables import read_table
 
 HYBRID_MODEL = "hybrid_lr_v1"
@@ -29,6 +30,22 @@ def online_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.store_rows(merged_store(spark, data_dir))
 
 
+def nightly_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One store sync per publication day and what each changed.
+
+    Every run merges its day's updates into the version that the run before it wrote.
+    """
+    updates = read_table(spark, data_dir, "feature_updates").withColumn("day", F.to_date("published_at"))
+    store = OnlineStore(spark, scratch_path(spark, "nightly-store"))
+    store.start(read_table(spark, data_dir, "online_records"))
+    report = []
+    for day, count in sorted(updates.groupBy("day").agg(F.count_distinct("update_id")).collect()):
+        winners = latest_per_key(updates.where(F.col("day") == day).drop("day"), ["user_id"], st.UPDATE_ORDER)
+        done = store.changes(store.sync(st.encode_records(winners, keep=["published_at"]), F.col("published_at")))
+        report.append((day, count, done["updated"], done["added"], done["changed"], done["keys"]))
+    return spark.createDataFrame(report, "day date, updates long, users long, new_keys long, changed_keys long, store_keys long")
+
+
 def features_as_of_period(spark: SparkSession, data_dir: str, p: int = 8) -> DataFrame:
     """Each user's feature row that was current at period ``p`` (point in time)."""
     upd = read_table(spark, data_dir, "feature_updates").where(F.col("as_of_period") <= p)

@@ -20,6 +20,7 @@ from cardpanel.operators import features as feat
 from cardpanel.operators import store as st
 from cardpanel.operators.panel import axis_mask, histories_from_slots, slot_aggregates
 from cardpanel.session import scratch_path
+from cardpanel.sources.online_store import OnlineStore
 from cardpanel.sources.tables import SCHEMAS, read_table, table_path
 from cardpanel.streaming.snapshots import completed_snapshots, latest_snapshot, path_exists, write_snapshot
 
@@ -103,21 +104,18 @@ def start_online_sync(spark: SparkSession, updates_path: str, store_path: str, o
 
     The stream keeps, per user, the row with the greatest (period, publication
     time, id) in a ``max_by`` aggregation; each micro-batch merges the changed
-    users into the latest store snapshot (initially ``store_path``) field by
-    field and writes a new complete snapshot.
+    users into the newest version of the store (at first ``store_path``) field by
+    field and rewrites only the buckets that hold them.
     """
     order = F.struct(*[F.col(c) for c in st.UPDATE_ORDER])
     row = F.struct(*[F.col(c) for c in st.FEATURE_FIELDS])
     latest = (_source(spark, updates_path, "feature_updates", max_files)
               .groupBy("user_id").agg(F.max_by(row, order).alias("_row")))
-    root = f"{out_root}/store"
+    OnlineStore(spark, f"{out_root}/store").start(spark.read.schema(SCHEMAS["online_records"]).parquet(store_path))
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        ses = changed.sparkSession
-        prev = latest_snapshot(ses, root, before=batch_id)
-        base = ses.read.parquet(prev) if prev else ses.read.schema(SCHEMAS["online_records"]).parquet(store_path)
-        records = st.encode_records(changed.select("user_id", "_row.*"))
-        write_snapshot(st.upsert(base, records), root, batch_id)
+        store = OnlineStore(changed.sparkSession, f"{out_root}/store")
+        store.sync(st.encode_records(changed.select("user_id", "_row.*")), version=batch_id + 1)
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint))
@@ -128,9 +126,7 @@ def run_online_sync(spark: SparkSession, updates_path: str, store_path: str, out
                     checkpoint: str, max_files: int | None = None) -> DataFrame:
     q = start_online_sync(spark, updates_path, store_path, out_root, checkpoint, max_files, True)
     q.awaitTermination()
-    snap = latest_snapshot(spark, f"{out_root}/store")
-    store = spark.read.parquet(snap) if snap else spark.read.schema(SCHEMAS["online_records"]).parquet(store_path)
-    return st.store_rows(store)
+    return st.store_rows(OnlineStore(spark, f"{out_root}/store").read())
 
 
 def stream_online_sync(spark: SparkSession, data_dir: str) -> DataFrame:

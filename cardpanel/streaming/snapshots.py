@@ -48,18 +48,6 @@ def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -
     return snaps[-1][1] if snaps else None
 
 
-def read_newest(spark: SparkSession, root: str, schema, first: str | None = None) -> DataFrame:
-    """The newest completed snapshot; before there is one, the table at ``first``, else no rows."""
-    path = latest_snapshot(spark, root) or first
-    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
-
-
-def write_next(df: DataFrame, root: str) -> str:
-    """Write ``df`` as the snapshot after the newest completed one."""
-    done = completed_snapshots(df.sparkSession, root)
-    return write_snapshot(df, root, done[-1][0] + 1 if done else 0)
-
-
 def write_snapshot(df: DataFrame, root: str, batch_id: int) -> str:
     path = snapshot_path(root, batch_id)
     df.write.mode("overwrite").parquet(path)

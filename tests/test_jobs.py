@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from cardpanel.jobs.feature_engineering import publish_features
 from cardpanel.jobs.ingest import ingest_sheet
 from cardpanel.jobs.store_sync import sync_store
+from cardpanel.sources.online_store import OnlineStore
 from cardpanel.operators import store as st
 from cardpanel.plans import features, ingest, serving
 from cardpanel.sources.files import read_csv_table, read_wide_accounts, write_csv_table
@@ -57,17 +58,18 @@ def test_store_keeps_what_earlier_runs_published(spark):
         spark.createDataFrame(rows, STATEMENTS).write.parquet(f"{work}/in{user}/statements.parquet")
         spark.createDataFrame([], ACCOUNTS).write.parquet(f"{work}/in{user}/accounts.parquet")
         report = publish_features(spark, f"{work}/in{user}", f"{work}/out")
-    first = spark.read.parquet(report["online_snapshot"]).collect()
+    store = OnlineStore(spark, f"{work}/out/online_store")
+    first = store.read(report["online_version"]).collect()
     assert {r["record_key"] for r in first} == {"customer:1", "customer:2"}
     again = publish_features(spark, f"{work}/in2", f"{work}/out")
-    assert sorted(spark.read.parquet(again["online_snapshot"]).collect()) == sorted(first)
+    assert sorted(store.read(again["online_version"]).collect()) == sorted(first)
 
 
 def test_store_sync_is_repeatable(spark, sf_tiny):
     out = tempfile.mkdtemp(prefix="cardpanel-job-")
     paths = [os.path.join(sf_tiny, f"{t}.parquet") for t in ("feature_updates", "online_records")]
     runs = [sync_store(spark, paths[0], out, paths[1]) for _ in range(2)]
-    first, second = (spark.read.parquet(p) for p in runs)
+    first, second = (OnlineStore(spark, out).read(version) for version in runs)
     assert runs[0] != runs[1] and sorted(first.collect()) == sorted(second.collect())
     assert sorted(st.store_rows(first).collect()) == sorted(serving.online_store_sync(spark, sf_tiny).collect())
 
