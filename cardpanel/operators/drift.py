@@ -78,8 +78,8 @@ def psi_by_group(expected: DataFrame, actual: DataFrame, value: str,
     With ``weight``, both sides are ``(value, count)`` rows of that count column.
 
     Both sides are tagged, unioned, bucketed against the edges and counted in
-    a single aggregation (totals include values outside the edges); every
-    later step works on that small count table.
+    a single aggregation, one row per group with the counts of all its buckets (totals
+    include values outside the edges).
     """
     expected_keys = list(expected_keys)
     actual_keys = list(actual_keys) if actual_keys is not None else list(expected_keys)
@@ -101,31 +101,19 @@ def psi_by_group(expected: DataFrame, actual: DataFrame, value: str,
     a = actual.select(*expected_keys, *extra, F.col(value).alias("_v"), w, F.lit("a").alias("_side"))
     both = e.unionByName(a).join(edges, expected_keys, "left")
     both = both.withColumn("bucket", bucket_index(F.col("_v"), F.col("edges"), buckets))
-    counts = both.groupBy(*actual_keys, "_side", "bucket").agg(F.sum("_w").alias("_c"))
-
-    side = F.col("_side")
-    totals = counts.groupBy(*actual_keys, "_side").agg(F.sum("_c").alias("_n"))
-    e_tot = totals.where(side == "e").select(*expected_keys, F.col("_n").alias("e_n"))
-    a_tot = totals.where(side == "a").select(*actual_keys, F.col("_n").alias("a_n"))
-    inside = F.col("bucket").isNotNull()
-    e_cnt = counts.where((side == "e") & inside).select(*expected_keys, "bucket",
-                                                         F.col("_c").alias("e_cnt"))
-    a_cnt = counts.where((side == "a") & inside).select(*actual_keys, "bucket",
-                                                         F.col("_c").alias("a_cnt"))
-    grid = a_tot.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    g = (grid.join(a_cnt, actual_keys + ["bucket"], "left")
-         .join(e_cnt, expected_keys + ["bucket"], "left")
-         .join(e_tot, expected_keys, "left"))
-
-    def share(cnt, n):
-        s = F.coalesce(F.col(cnt), F.lit(0)) / F.col(n)
-        return F.when(s == 0, F.lit(ZERO_SHARE)).otherwise(s)
-
-    g = g.withColumns({"a_share": share("a_cnt", "a_n"), "e_share": share("e_cnt", "e_n")})
-    term = (F.col("a_share") - F.col("e_share")) * F.log(F.col("a_share") / F.col("e_share"))
-    return (g.groupBy(*actual_keys)
-            .agg(F.first("a_n").alias("actual_rows"), F.first("e_n").alias("expected_rows"),
-                 F.when(F.first("e_n").isNotNull(), F.sum(term)).alias("psi")))
+    in_bucket = lambda i: F.coalesce(F.sum(F.when(F.col("bucket") == i, F.col("_w"))), F.lit(0))
+    counts = both.groupBy(*actual_keys, "_side").agg(
+        F.sum("_w").alias("_n"), F.array(*map(in_bucket, range(buckets))).alias("_counts"))
+    side = lambda name, keys: counts.where(F.col("_side") == name).select(
+        *keys, F.col("_n").alias(f"{name}_n"), F.col("_counts").alias(f"{name}_counts"))
+    g = side("a", actual_keys).join(side("e", expected_keys), expected_keys, "left")
+
+    def shares(name):
+        return F.transform(f"{name}_counts", lambda c: F.when(c == 0, F.lit(ZERO_SHARE)).otherwise(c / F.col(f"{name}_n")))
+
+    terms = F.zip_with(shares("a"), shares("e"), lambda x, y: (x - y) * F.log(x / y))
+    return g.select(*actual_keys, F.col("a_n").alias("actual_rows"), F.col("e_n").alias("expected_rows"),
+                    F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("psi"))
 
 
 def with_status(df: DataFrame, psi_col: str = "psi", status_col: str = "status") -> DataFrame:

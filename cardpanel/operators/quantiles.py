@@ -1,14 +1,12 @@
 """Exact, linearly interpolated percentiles that never gather a group in one task.
 
 Spark's exact ``percentile`` aggregate merges each group's distinct values in
-one buffer.  Here values are first folded to ``(group, value, count)``; the
-group's value range is cut into ranges by approximate quantiles (bounded
-memory) and the counts of all ranges tell which of them hold a wanted rank.
-Only the values of those ranges are ordered, each range on its own.  Tables
-with a few rows per group are broadcast while there are at most
-``BROADCAST_GROUPS`` groups, so the values are not shuffled by group; with more
-groups they are joined.  The interpolation is Spark's: with ``pos = p * (n -
-1)``, ``(ceil - pos) * v[floor] + (pos - floor) * v[ceil]``.
+one buffer.  Here values are first folded to ``(group, value, count)`` and cut into
+slices by a function that keeps their order.  The slices' counts tell which of them hold a
+wanted rank, for all groups and fractions at once, and only the values of those are
+ordered, each slice on its own.  A slice that still holds too many values is cut again.
+The interpolation is Spark's: with ``pos = p * (n - 1)``,
+``(ceil - pos) * v[floor] + (pos - floor) * v[ceil]``.
 """
 
 from __future__ import annotations
@@ -20,55 +18,58 @@ from pyspark.sql import functions as F
 
 from cardpanel.session import materialize
 
-BROADCAST_GROUPS = 1000
+#: Wanted slices sent to all tasks at most; more are joined by a shuffle.
+BROADCAST_SLICES = 10_000
+#: Distinct values that one task orders at most.
+SLICE_VALUES = 1_000_000
+#: Slices per step of the logarithm at first, and of each slice that is cut again.
+SLICES = 1024
 
 
 def exact_quantiles(df: DataFrame, value: str, keys: Sequence[str], fractions: Sequence[float],
-                    weight: str | None = None, ranges: int = 64, out: str = "quantiles") -> DataFrame:
+                    weight: str | None = None, out: str = "quantiles", slice_values: int = SLICE_VALUES) -> DataFrame:
     """One row per group with ``out``: the exact interpolated percentiles, in order.
 
-    Nulls are ignored; ``weight`` names an integral count column of
-    pre-aggregated rows.  Groups without values are absent.
+    Nulls are ignored and NaN counts as the largest value; ``weight`` names an integral count
+    column of pre-aggregated rows.  Groups without values are absent.
     """
-    keys = list(keys)
-    v = F.col(value)
-    counts = (df.where(v.isNotNull())
-              .groupBy(*keys, value)
-              .agg((F.sum(weight) if weight else F.count(F.lit(1))).cast("long").alias("_c")))
-    cut_at = F.array(*[F.lit(i / ranges) for i in range(1, ranges)])
-    probe = materialize(counts.groupBy(*keys).agg(F.percentile_approx(v, cut_at, 1000).alias("_cuts"),
-                                                  F.sum("_c").alias("_n")), "value-ranges")
-    small = F.broadcast if probe.count() <= BROADCAST_GROUPS else lambda table: table
-    c = counts.join(small(probe.select(*keys, "_cuts")), keys, "inner") \
-        .withColumn("_r", F.size(F.filter("_cuts", lambda e: e < v))).drop("_cuts")
-    lower = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    totals = c.groupBy(*keys, "_r").agg(F.sum("_c").alias("_rc")) \
-        .withColumn("_off", F.coalesce(F.sum("_rc").over(lower), F.lit(0)))
+    keys, v = list(keys), F.col("_v")
+    rows = (df.where(F.col(value).isNotNull()).groupBy(*keys, (F.col(value).cast("double") + 0.0).alias("_v"))
+            .agg((F.sum(weight) if weight else F.count(F.lit(1))).cast("long").alias("_c")))
+    if not weight:
+        rows = materialize(rows, "value-counts")
+    # As SQL text: one short call per fraction instead of dozens.
+    positions = [f"((_total - 1) * {float(f)!r}D)" for f in fractions]
+    ranks = [(f"floor({p})", f"ceil({p})") for p in positions]
 
-    targets = probe.select(*keys, "_n", F.posexplode(F.array(*[F.lit(float(f)) for f in fractions]))
-                           .alias("_i", "_f"))
-    targets = targets.withColumn("_pos", F.col("_f") * (F.col("_n") - 1)) \
-        .withColumn("_lo", F.floor("_pos").cast("long")).withColumn("_hi", F.ceil("_pos").cast("long"))
-    need = targets.withColumn("_rank", F.explode(F.array_distinct(F.array("_lo", "_hi")))) \
-        .select(*[F.col(k).alias(f"_key_{k}") for k in keys], "_i", "_pos", "_lo", "_hi", "_rank")
-    rank_in_range = [F.col(f"_key_{k}") == F.col(k) for k in keys] + [
-        F.col("_rank") >= F.col("_off"), F.col("_rank") < F.col("_off") + F.col("_rc")]
-    wanted = totals.join(small(need), rank_in_range, "left_semi").drop("_rc")
-    within = Window.partitionBy(*keys, "_r").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    c = (c.join(small(wanted), keys + ["_r"], "inner")
-         .withColumn("_start", F.col("_off") + F.coalesce(F.sum("_c").over(within), F.lit(0)))
-         .withColumn("_end", F.col("_start") + F.col("_c")))
-    found = c.select(*keys, F.col(value).alias("_v"), "_start", "_end")
-    cond = [F.col(f"_key_{k}") == F.col(k) for k in keys] + [
-        F.col("_rank") >= F.col("_start"), F.col("_rank") < F.col("_end")]
-    hit = small(need).join(found, cond, "inner").select(
-        *keys, "_i", "_pos", "_lo", "_hi", "_rank", "_v")
-    vals = hit.groupBy(*keys, "_i", "_pos", "_lo", "_hi").agg(
-        F.max(F.when(F.col("_rank") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_rank") == F.col("_hi"), F.col("_v"))).alias("_vhi"))
-    vlo, vhi = F.col("_vlo").cast("double"), F.col("_vhi").cast("double")
-    q = (F.when((F.col("_lo") == F.col("_hi")) | (vlo == vhi), vlo)
-         .otherwise((F.col("_hi") - F.col("_pos")) * vlo + (F.col("_pos") - F.col("_lo")) * vhi))
-    vals = vals.withColumn("_q", q)
-    return vals.groupBy(*keys).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("_i", "_q"))), lambda s: s["_q"]).alias(out))
+    # A slice is known by its first rank in the group.
+    rows = rows.withColumns({"_first": F.lit(0).cast("long"), "_total": F.lit(None).cast("long")})
+    size = F.floor(SLICES * F.log1p(F.abs(v)))
+    cut = F.when(F.isnan(v), F.lit(2 ** 63 - 1)).when(v < 0, -size).otherwise(size)
+    while True:
+        rows = rows.withColumn("_cut", cut)
+        group = Window.partitionBy(*keys, "_first")
+        before = F.coalesce(F.sum("_n").over(group.orderBy("_cut").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        slices = (rows.groupBy(*keys, "_first", "_cut")
+                  .agg(F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_distinct"), F.max("_total").alias("_total"),
+                       F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+                  .withColumns({"_total": F.coalesce("_total", F.sum("_n").over(group)), "_start": F.col("_first") + before}))
+        held = " OR ".join(f"{r} BETWEEN _start AND _start + _n - 1" for pair in ranks for r in pair)
+        wanted = materialize(slices.where(held).drop("_n"), "value-slices")
+        n, largest = wanted.agg(F.count(F.lit(1)), F.max("_distinct")).first()
+        rows = (rows.drop("_total", "_low", "_high").join(F.broadcast(wanted) if n <= BROADCAST_SLICES else wanted,
+                                                          [*keys, "_first", "_cut"])
+                .select(*keys, "_v", "_c", F.col("_start").alias("_first"), "_total", "_low", "_high"))
+        if (largest or 0) <= slice_values:
+            break
+        share = F.try_divide(v / 2 - F.col("_low") / 2, F.col("_high") / 2 - F.col("_low") / 2)
+        cut = F.floor(F.coalesce(share, F.lit(0.0)) * SLICES)  # a single value needs no cut
+
+    inside = Window.partitionBy(*keys, "_first").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_rank", F.col("_first") + F.coalesce(F.sum("_c").over(inside), F.lit(0)))
+    found = rows.groupBy(*keys).agg(F.max("_total").alias("_total"), *[
+        F.expr(f"max(IF({r} BETWEEN _rank AND _rank + _c - 1, _v, NULL)) AS _{end}{i}")
+        for i, pair in enumerate(ranks) for end, r in zip(("low", "high"), pair)])
+    between = [f"IF({low} = {high} OR _low{i} = _high{i}, _low{i}, ({high} - {p}) * _low{i} + ({p} - {low}) * _high{i})"
+               for i, (p, (low, high)) in enumerate(zip(positions, ranks))]
+    return found.select(*keys, F.expr(f"array({', '.join(between)})").alias(out))
