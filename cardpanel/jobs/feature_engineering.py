@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardpanel.operators import features as feat
@@ -31,8 +31,13 @@ from cardpanel.sources.tables import SCHEMAS, read_table
 def publish_features(spark: SparkSession, input_dir: str, output_dir: str,
                      store_path: str | None = None) -> dict:
     """Run the feature job end to end; returns the panel report as a dict."""
-    statements = read_table(spark, input_dir, "statements")
-    accounts = read_table(spark, input_dir, "accounts")
+    return publish_panel(spark, read_table(spark, input_dir, "statements"), read_table(spark, input_dir, "accounts"),
+                         output_dir, store_path)
+
+
+def publish_panel(spark: SparkSession, statements: DataFrame, accounts: DataFrame, output_dir: str,
+                  store_path: str | None = None) -> dict:
+    """Compute the features of a panel and publish them offline and online."""
     report = validate_panel(statements, MAX_PERIOD).first().asDict()
     cells = statement_cells(statements, MAX_PERIOD)
     hist = user_histories(cells).persist()

@@ -3,17 +3,21 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardpanel.jobs.feature_engineering import publish_features
 from cardpanel.jobs.ingest import ingest_sheet
+from cardpanel.jobs.sheet_decisions import sheet_to_decisions
 from cardpanel.jobs.store_sync import sync_store
-from cardpanel.sources.online_store import OnlineStore
 from cardpanel.operators import store as st
-from cardpanel.plans import features, ingest, serving
-from cardpanel.sources.files import read_csv_table, read_wide_accounts, write_csv_table
+from cardpanel.plans import features, ingest, reference_sql, serving
+from cardpanel.sources.files import (offline_store_read, offline_store_write, read_csv_table, read_wide_accounts,
+                                     write_csv_table)
+from cardpanel.sources.online_store import OnlineStore
 from cardpanel.sources.tables import ACCOUNTS, STATEMENTS
+from tests.frames import compare_query, duck
 
 
 def test_publish_features(spark, sf_tiny):
@@ -23,13 +27,14 @@ def test_publish_features(spark, sf_tiny):
     offline = spark.read.parquet(f"{out}/offline/behavioral_features")
     assert sorted(offline.collect()) == sorted(want.collect())
     assert report["users"] == want.count()
-    store = st.store_rows(spark.read.parquet(report["online_snapshot"])).collect()
+    versions = OnlineStore(spark, f"{out}/online_store")
+    store = st.store_rows(versions.read(report["online_version"])).collect()
     keys = {r[0] for r in store}
     assert {f"customer:{r[0]}" for r in want.select("user_id").collect()} <= keys
-    # A rerun on the same inputs writes a new snapshot with the same store.
+    # A rerun on the same inputs writes a new version with the same records.
     again = publish_features(spark, sf_tiny, out, os.path.join(sf_tiny, "online_records.parquet"))
-    assert again["online_snapshot"] != report["online_snapshot"]
-    assert sorted(st.store_rows(spark.read.parquet(again["online_snapshot"])).collect()) == sorted(store)
+    assert again["online_version"] != report["online_version"]
+    assert sorted(st.store_rows(versions.read(again["online_version"])).collect()) == sorted(store)
 
 
 def test_ingest_from_delimited_sheet(spark, sf_tiny):
@@ -74,6 +79,30 @@ def test_store_sync_is_repeatable(spark, sf_tiny):
     assert sorted(st.store_rows(first).collect()) == sorted(serving.online_store_sync(spark, sf_tiny).collect())
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_sheet_to_decisions_equals_its_steps_in_sql(spark, folder):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    con = duck(path)
+    con.execute(f"CREATE TABLE panel AS {reference_sql('ingest_account_sheet')}")
+    con.execute("CREATE OR REPLACE VIEW statements AS SELECT * FROM panel")
+    con.execute(f"CREATE TABLE f AS {reference_sql('behavioral_features')}")
+    con.execute("CREATE TABLE old AS SELECT * FROM online_records")
+    entries = ", ".join(f"{{'name': '{c}', 'value': CAST(CAST({c} AS DOUBLE) AS VARCHAR)}}" for c in st.FEATURE_FIELDS)
+    con.execute(f"""CREATE OR REPLACE VIEW online_records AS
+        SELECT 'customer:' || CAST(user_id AS VARCHAR) AS record_key, [{entries}] AS fields FROM f
+        UNION ALL SELECT record_key, fields FROM old
+        WHERE record_key NOT IN (SELECT 'customer:' || CAST(user_id AS VARCHAR) FROM f)""")
+    problems = compare_query(sheet_to_decisions(spark, path), con, reference_sql("score_loan_requests"))
+    assert not problems, problems
+
+
+def test_offline_store_round_trip(spark, tmp_path):
+    table = spark.createDataFrame([(1, 2, 0.5), (2, None, -1.0)], "user_id long, feat_max_late_streak int, feat_pay_velocity double")
+    for rows in (table, table.limit(1)):  # a second write replaces the first
+        offline_store_write(rows, str(tmp_path))
+        assert sorted(offline_store_read(spark, str(tmp_path)).collect()) == sorted(rows.collect())
+
+
 def test_sheet_is_read_by_its_header(spark, tmp_path):
     # A made-up export: banner, header in another order with an extra column, odd cells.
     (tmp_path / "sheet.csv").write_text(

@@ -1,8 +1,12 @@
-"""How the feature-set study and its SHAP report fit their models."""
+"""Training sets, folds and fits of the default models."""
 
+import numpy as np
 import pytest
 
+from cardpanel.operators.features import baseline_features, distinct_labels
+from cardpanel.operators.panel import head_rows, select_column_family
 from cardpanel.plans import training
+from cardpanel.sources.tables import ACCOUNTS, STATEMENTS
 
 
 class Asked(Exception):
@@ -19,3 +23,36 @@ def test_models_stop_early_on_a_split_of_the_training_folds(spark, sf_tiny, monk
     monkeypatch.setattr(training.M, "fit_boosted", fit)
     with pytest.raises(Asked):
         job(spark, sf_tiny)
+
+
+def test_baseline_means_include_rows_without_a_label(spark, tmp_path):
+    rows = [(1, 0, 100.0, 10.0, 1), (1, 1, 300.0, None, None), (1, 1, 300.0, None, None), (1, 12, 999.0, 9.0, 1),
+            (2, 0, 50.0, float("nan"), 0), (2, 1, 70.0, 4.0, 1), (3, 0, 5.0, 5.0, None)]
+    spark.createDataFrame(rows, STATEMENTS).write.parquet(str(tmp_path / "statements.parquet"))
+    spark.createDataFrame([], ACCOUNTS).write.parquet(str(tmp_path / "accounts.parquet"))
+    found = training.scenario_sets(spark, str(tmp_path))["baseline"].select("user_id", "mean_bill", "mean_pay", "is_default")
+    assert sorted(map(tuple, found.collect())) == [(1, 200.0, 10.0, 1), (2, 60.0, 4.0, 0), (2, 60.0, 4.0, 1)]
+
+
+def test_small_panel_operators(spark):
+    panel = spark.createDataFrame([(1, 0, 10.0, None, 1), (1, 1, float("nan"), 4.0, 0), (1, 2, 20.0, 6.0, None)], STATEMENTS)
+    assert tuple(baseline_features(panel).first()) == (1, 15.0, 5.0)
+    assert sorted(map(tuple, distinct_labels(panel).collect())) == [(1, 0), (1, 1)]
+    assert [r.month_idx for r in head_rows(panel, 2, "month_idx").collect()] == [0, 1]
+    assert select_column_family(panel, "_amt") == ["bill_amt", "pay_amt"]
+
+
+def test_folds_and_logistic_coefficients(spark, sf_tiny):
+    counts = {}
+    for r in training.fold_balance_report(spark, sf_tiny).collect():
+        counts.setdefault(r.label, []).append(r.users)
+    assert all(max(n) - min(n) <= 1 for n in counts.values())
+    rows = training.labelled_hybrid_set(spark, sf_tiny).toPandas()
+    found = {r.term: r.coefficient for r in training.fit_logistic_coefficients(spark, sf_tiny).collect()}
+    # At the minimum of the penalised loss its gradient, coefficients included, is zero.
+    names = [name for name in found if name != "(intercept)"]
+    x, y = rows[names].to_numpy(float), rows["is_default"].to_numpy()
+    weight = len(y) / 2 / np.where(y == 1, (y == 1).sum(), (y == 0).sum())
+    slope = np.array([found[name] for name in names])
+    error = weight * (1 / (1 + np.exp(-x @ slope - found["(intercept)"])) - y)
+    assert np.allclose(slope + error @ x, 0, atol=1e-5) and abs(found["(intercept)"] + error.sum()) < 1e-5
