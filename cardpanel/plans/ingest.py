@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cardpanel.operators.panel import (enforce_panel_schema, normalize_columns, resolve_target,
                                        wide_to_long)
 from cardpanel.plans.quality import sheet_quarantine
-from cardpanel.sources.tables import BILL_COLS, PAY_COLS, read_table
+from cardpanel.sources.files import read_wide_accounts
+from cardpanel.sources.tables import ACCOUNTS, BILL_COLS, PAY_COLS, read_table
 
 
 def sheet_to_panel(sheet: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -32,3 +33,13 @@ def ingest_account_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long panel of the account sheet (``user_id, month_idx, bill_amt, pay_amt, is_default``)."""
     panel, _ = sheet_to_panel(read_table(spark, data_dir, "accounts"))
     return panel
+
+
+def load_sheet_exports(spark: SparkSession, exports: str, quarantine: str) -> DataFrame:
+    """All rows of the delimited exports in a folder, typed, with the id as ``user_id``.
+
+    Lines and values that can't be read are written to ``quarantine`` with their file and reason.
+    """
+    accounts, unreadable = read_wide_accounts(spark, exports, ACCOUNTS)
+    unreadable.write.mode("overwrite").parquet(quarantine)
+    return accounts.withColumnRenamed("id", "user_id")

@@ -107,10 +107,14 @@ def test_sheet_is_read_by_its_header(spark, tmp_path):
     # A made-up export: banner, header in another order with an extra column, odd cells.
     (tmp_path / "sheet.csv").write_text(
         "Accounts,,,\nLimit Bal,note,ID,age\n10.5,a,2.0,30\n,b,3,5.0\n7,c,x9,40\n8,d,4,4.5\n9,e,5,old\n")
+    # A second one in a layout of its own, and a third without a header.
+    (tmp_path / "more.csv").write_text("age,id,limit bal\n31,21,NaN\n,22,0\n")
+    (tmp_path / "bare.csv").write_text("23,1,2\n")
     schema = "id long, limit_bal double, age int"
     good, bad = read_wide_accounts(spark, str(tmp_path), T.StructType.fromDDL(schema))
-    assert sorted(map(tuple, good.collect())) == [(2, 10.5, 30), (3, None, 5)]
-    assert sorted(r["columns"] for r in bad.collect()) == [["age"], ["age"], ["id"], ["id", "limit_bal"]]
+    assert sorted(map(repr, map(tuple, good.collect()))) == ["(2, 10.5, 30)", "(21, nan, 31)", "(22, 0.0, None)", "(3, None, 5)"]
+    assert sorted((r["file"].rsplit("/", 1)[1], r["columns"]) for r in bad.collect()) == [
+        ("bare.csv", ["id"]), *(("sheet.csv", c) for c in (["age"], ["age"], ["id"], ["id", "limit_bal"]))]
 
 
 def test_csv_round_trip(spark):
