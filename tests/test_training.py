@@ -3,9 +3,12 @@
 import numpy as np
 import pytest
 
+from cardpanel.functions.columns import REJECTED
+from cardpanel.jobs.score import score_requests_trained_model
 from cardpanel.operators.features import baseline_features, distinct_labels
 from cardpanel.operators.panel import head_rows, select_column_family
 from cardpanel.plans import training
+from cardpanel.plans.serving import score_loan_requests
 from cardpanel.sources.tables import ACCOUNTS, STATEMENTS
 
 
@@ -56,3 +59,14 @@ def test_folds_and_logistic_coefficients(spark, sf_tiny):
     slope = np.array([found[name] for name in names])
     error = weight * (1 / (1 + np.exp(-x @ slope - found["(intercept)"])) - y)
     assert np.allclose(slope + error @ x, 0, atol=1e-5) and abs(found["(intercept)"] + error.sum()) < 1e-5
+
+
+def test_requests_are_decided_by_the_saved_model(spark, sf_tiny):
+    found = score_requests_trained_model(spark, sf_tiny, max_trees=4, patience=2).collect()
+    fixed = {r.request_id: r for r in score_loan_requests(spark, sf_tiny).collect()}
+    assert sorted(r.request_id for r in found) == sorted(fixed)
+    for r in found:
+        assert (r.user_id, r.status) == (fixed[r.request_id].user_id, fixed[r.request_id].status)
+        assert (r.probability is None) == (r.decision is None) == (r.status != 200)
+        assert r.probability is None or 0 <= r.probability <= 1 and (r.decision == REJECTED) == (r.probability > 0.4)
+    assert len({r.probability for r in found}) > 2
