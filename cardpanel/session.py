@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_lock, _writers, _before = Lock(), Counter(), {}
 
 
 def build_session(app_name: str = "cardpanel", master: str | None = None,
@@ -63,6 +68,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Removes shuffle files as soon as a query ends; the last of several threads restores the setting."""
+    key = id(spark)
+    with _lock:
+        if not _writers[key]:
+            _before[key] = spark.conf.get(_CLEANUP)
+            spark.conf.set(_CLEANUP, "true")
+        _writers[key] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _writers[key] -= 1
+            if not _writers[key]:
+                spark.conf.set(_CLEANUP, _before.pop(key))
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
@@ -73,12 +96,8 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    before = spark.conf.get(_CLEANUP)
-    spark.conf.set(_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(spark):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(_CLEANUP, before)
     table = spark.read.parquet(path)
     _written[table] = path
     return table
