@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +86,13 @@ def _first_pairs(pairs: list[str], shrink: float) -> list[str]:
     return distinct[:len(distinct) - math.ceil(len(distinct) * shrink) + 1]
 
 
+def _version(words: list[str]) -> list[list[str]]:
+    """For each number of a template but a final zero, the word pairs that state it."""
+    usual = ("version", "v", "license", "licence")
+    return [[f"{a} {b}"] if a.isdigit() else [f"{x} {b}" for x in dict.fromkeys((a, *usual))]
+            for a, b in zip(words, words[1:]) if b.isdigit() and b != "0"]
+
+
 def _any_of(pairs: set[str]) -> str:
     """A pattern for any of these pairs, sorted by first letter and word so that most words fail at once."""
     tree: dict[str, dict[str, list[str]]] = {}
@@ -97,15 +106,17 @@ def find_notices(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES,
     """doc_id and notices, an array of (licence, likeness, text), per row of `documents`.
 
     Of a line, paragraph or stretch's templates the likest counts, of equal ones the
-    first by name. Where one notice contains another, the likelier stays, of equal ones
+    first by name. A licence whose version the notice does not state is named without one,
+    like `GPL`. Where one notice contains another, the likelier stays, of equal ones
     the longer. `text` is its words in lower case. Null and empty texts have no notices.
     """
     shrink = least / (2 - least)
-    templates = []
+    templates, versions = [], {}
     for name, text in notices:
         words = re.sub(r"[\W_]+", " ", text.lower()).split()
         pairs = [f"{a} {b}" for a, b in zip(words, words[1:])]
         templates.append((name, sorted(set(pairs)), _first_pairs(pairs, shrink), len(words)))
+        versions[name, len(words)] = _version(words)
     low = min(math.ceil(len(p) * shrink) for _, p, _, _ in templates)
     high = max(math.floor(len(p) / shrink) for _, p, _, _ in templates)
     strings = lambda values: F.array(*map(F.lit, values))
@@ -132,19 +143,21 @@ def find_notices(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES,
     def likest(options: list[Column]) -> Column:
         return F.array_min(F.array_compact(F.array(*options)))
 
-    def option(dice: Column, name: str, text: Column) -> Column:
-        return F.struct((-dice).alias("order"), F.lit(name).alias("licence"), text.alias("text"))
+    def option(dice: Column, name: str, n: int, text: Column, stated: Column) -> Column:
+        same_version = reduce(and_, [F.arrays_overlap(stated, strings(pairs)) for pairs in versions[name, n]], F.lit(True))
+        named = F.when(same_version, F.lit(name)).otherwise(F.lit(re.sub(r"-\d.*", "", name)))
+        return F.struct((-dice).alias("order"), named.alias("licence"), text.alias("text"))
 
     def likest_of_unit(unit: Column) -> Column:
         return likest([F.when(F.size(unit["pairs"]).between(math.ceil(len(pairs) * shrink), math.floor(len(pairs) / shrink)),
-                              option(likeness(unit["pairs"], pairs), name, unit["text"])) for name, pairs, _, _ in templates])
+                              option(likeness(unit["pairs"], pairs), name, n, unit["text"], unit["pairs"])) for name, pairs, _, n in templates])
 
     def likest_of_start(start: Column) -> Column:
         options = []
         for name, pairs, first, n in templates:
             place = F.array_position(strings(first), F.substring_index(start, " ", 2)).cast("int")
-            text = F.call_function("substring_index", start, F.lit(" "), F.lit(n + 1) - place)
-            options.append(F.when(place > 0, option(likeness(_pairs(F.split(text, " ")), pairs), name, text)))
+            text, beyond = (F.call_function("substring_index", start, F.lit(" "), F.lit(n + 1 + more) - place) for more in (0, 3))
+            options.append(F.when(place > 0, option(likeness(_pairs(F.split(text, " ")), pairs), name, n, text, _pairs(F.split(beyond, " ")))))
         return likest(options)
 
     def is_best(notice: Column) -> Column:

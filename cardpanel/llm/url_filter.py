@@ -42,7 +42,8 @@ class BloomCascade:
 
     def _passes(self, key: Column, level: int) -> Column:
         bits, words = self.levels[level]
-        held = F.array(*map(F.lit, words))
+        # One text, which Spark turns into one constant: a literal for each word would stall on long lists.
+        held = F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
         test = F.lit(True)
         for at in self._positions(key, level, bits):
             word = F.get(held, F.floor(at / 64).cast("int"))

@@ -26,6 +26,13 @@ def test_urls_are_judged_by_the_longest_rule(spark):
         (None, "allow"), (None, "allow"), (None, "allow"), (None, "allow"), ("net/fr/", "block"), ("example.com/en/", "block"), (None, "allow")]
 
 
+def test_long_rule_lists(spark):
+    rules = [f"site{k}.example/" for k in range(0, 300_000, 3)]
+    urls = [f"http://www.site{k}.example/page" for k in range(0, 3000)]
+    found = url_filter.judge_urls(pages(spark, [(u, "") for u in urls]), [], rules).collect()
+    assert [r.verdict for r in sorted(found, key=lambda r: r.page_id)] == ["allow" if k % 3 else "block" for k in range(3000)]
+
+
 def test_cascade_is_exact_however_small_its_filters(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "HASHES", 1)
     monkeypatch.setattr(url_filter, "BITS_PER_KEY", 1)

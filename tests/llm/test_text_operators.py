@@ -162,6 +162,10 @@ def test_notices_inside_longer_lines_and_of_common_licences(spark):
         "License as published by the Free Software Foundation; either version 2 of the License, or any later version. Bye.": ["GPL-2.0"],
         "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": ["CC-BY-ND-4.0"],
         "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This work is licensed under the GNU General Public License.": ["GPL"],
+        "This work is licensed under the GNU General Public License, version 1.": ["GPL"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1.": ["MPL"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.": ["MPL-2.0"],
         "This work is in the public domain of ideas, and use in source code is free.": []}
     rows = licences.find_notices(documents(spark, list(texts))).collect()
     assert {list(texts)[r.doc_id]: [n.licence for n in r.notices] for r in rows} == texts
