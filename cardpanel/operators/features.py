@@ -167,6 +167,26 @@ def feature_history(statements: DataFrame, accounts: DataFrame, max_period: int
     return reduce(DataFrame.unionByName, [_cycle_features(hist, axis, cycles, max_period) for axis, cycles in scans])
 
 
+def roll_rates(histories: DataFrame, axis: int, max_period: int = MAX_PERIOD) -> DataFrame:
+    """``month_idx, streak, users, rolled, roll_rate`` over the periods in the bit mask ``axis``.
+
+    ``users`` have rows in the period and in the next; ``rolled`` of them are late in the next.
+    """
+    periods = [m for m in range(max_period + 1) if axis >> m & 1]
+    h = histories.withColumn("_axis", F.array(*map(F.lit, periods)).cast("array<int>"))
+    h = h.withColumn("_late", F.zip_with(_dense("bill", F.col("_axis"), max_period), _dense("pay", F.col("_axis"), max_period),
+                                         lambda b, p: late_flag(b, p)))
+    h = h.withColumn("_streaks", F.aggregate("_late", F.array().cast("array<int>"), lambda streaks, late: F.concat(
+        streaks, F.array(F.when(late == 1, F.coalesce(F.try_element_at(streaks, F.lit(-1)), F.lit(0)) + 1).otherwise(0)))))
+    has = lambda m: F.col("period_mask").bitwiseAND(1 << m) != 0
+    steps = F.array(*[F.when(has(m) & has(after), F.struct(
+        F.lit(m).alias("month_idx"), F.get("_streaks", F.lit(k)).alias("streak"), F.get("_late", F.lit(k + 1)).alias("late")))
+        for k, (m, after) in enumerate(zip(periods, periods[1:]))])
+    return (h.select(F.inline(F.array_compact(steps.cast("array<struct<month_idx: int, streak: int, late: int>>"))))
+            .groupBy("month_idx", "streak").agg(F.count(F.lit(1)).alias("users"), F.sum("late").alias("rolled"))
+            .withColumn("roll_rate", F.col("rolled") / F.col("users")))
+
+
 def magnitude_features(panel: DataFrame) -> DataFrame:
     """``mean_bill_amt, max_bill_amt, mean_pay_amt, sum_pay_amt`` per user.
 

@@ -108,6 +108,12 @@ def default_rate_by_streak(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("default_rate", F.col("defaults") / F.col("users")))
 
 
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users are late again next cycle, by cycle and length of their late streak."""
+    hist = materialize(clean_histories(_inputs(spark, data_dir)[0]), "histories")
+    return feat.roll_rates(hist, hist.agg(F.bit_or("period_mask")).first()[0] or 0)
+
+
 def statement_cell_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-cycle cells of the feed (see :func:`statement_cells`)."""
     statements, _ = _inputs(spark, data_dir)

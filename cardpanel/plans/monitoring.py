@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -174,3 +176,54 @@ def approval_threshold_curve(spark: SparkSession, data_dir: str, slices: int = 1
             .select("model_version", "threshold", "approved", "approved_defaults",
                     (F.col("approved") / F.col("total")).alias("approval_share"),
                     (F.col("approved_defaults") / F.col("approved")).alias("default_rate")))
+
+
+def auc_uplift_significance(spark: SparkSession, data_dir: str, baseline: str = BASELINE_MODEL) -> DataFrame:
+    """Whether each model's test AUC differs from the baseline's by more than chance.
+
+    The error of an AUC is the sum of what each row adds to it (DeLong's placement values). These
+    are first summed by user, since a user's scores, also those by both models, are not independent.
+    """
+    log = read_table(spark, data_dir, "score_log")
+    rows = materialize(scored_rows(log, "test").where("outcome IS NOT NULL").groupBy("model_version", "user_id", "probability").agg(
+        F.count_if(F.col("outcome") == 1).alias("pos"), F.count_if(F.col("outcome") == 0).alias("neg")), "test-outcomes")
+    placed = metrics.placements(rows, "probability", ["model_version"])
+    auc = (placed.groupBy("model_version").agg(F.max("n_pos").alias("n_pos"), F.max("n_neg").alias("n_neg"),
+                                               F.sum(F.col("pos") * F.col("neg_below")).alias("wins"))
+           .select("model_version", "n_pos", "n_neg", F.try_divide("wins", F.col("n_pos") * F.col("n_neg")).alias("auc")))
+    auc = {r.model_version: r for r in auc.collect()}  # one row per model
+    models = [r.model_version for r in _models(log).collect()]
+    known = [m for m in models if m in auc and auc[m].auc is not None]
+    found = []
+    if baseline in known:
+        score = lambda m: F.lit(auc[m].auc)
+        part = lambda m: F.when(F.col("model_version") == m, (
+            F.col("pos") * (F.col("neg_below") / auc[m].n_neg - score(m)) / auc[m].n_pos
+            + F.col("neg") * (F.col("pos_above") / auc[m].n_pos - score(m)) / auc[m].n_neg))
+        users = (rows.join(placed.drop("pos", "neg"), ["model_version", "probability"]).groupBy("user_id")
+                 .agg(*[F.coalesce(F.sum(part(m)), F.lit(0.0)).alias(f"d{k}") for k, m in enumerate(known)]))
+        base = F.col(f"d{known.index(baseline)}")
+        errors = users.agg(*[F.sqrt(F.sum(F.pow(F.col(f"d{k}") - base, 2))) for k in range(len(known))]).first()
+        found = [(m, auc[m].auc - auc[baseline].auc, error) for m, error in zip(known, errors)]
+    found += [(m, None, None) for m in models if m not in {name for name, _, _ in found}]
+    reach = 1.96 * F.col("uplift_se")
+    return spark.createDataFrame(found, "model_version string, uplift double, uplift_se double").select(
+        "*", (F.col("uplift") - reach).alias("ci_low"), (F.col("uplift") + reach).alias("ci_high"),
+        (F.abs("uplift") > reach).alias("significant"))
+
+
+def calibrate_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live scores as default probabilities, by each model's isotonic fit to its test outcomes.
+
+    ``calibrated`` is null for a model without test outcomes.
+    """
+    log = read_table(spark, data_dir, "score_log")
+    known = value_counts(scored_rows(log, "test").where("outcome IS NOT NULL"), ["model_version", "outcome"])
+    curve = known.groupBy("model_version", "probability").agg(
+        (F.sum(F.col("outcome") * F.col("n")) / F.sum("n")).alias("rate"), F.sum("n").cast("double").alias("n"))
+    live = scored_rows(log, "live").select("score_id", "model_version", "probability")
+    fitted = [r.model_version for r in curve.select("model_version").distinct().collect()]
+    parts = [live.where(~F.col("model_version").isin(fitted)).withColumn("calibrated", F.lit(None).cast("double"))]
+    isotonic = IsotonicRegression(featuresCol="probability", labelCol="rate", weightCol="n", predictionCol="calibrated")
+    parts += [isotonic.fit(curve.where(F.col("model_version") == m)).transform(live.where(F.col("model_version") == m)) for m in fitted]
+    return reduce(DataFrame.unionByName, parts)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cardpanel.plans import (features, ingest, monitoring, profiling, quality, reference_sql,
+from cardpanel.plans import (features, ingest, monitoring, policy, profiling, quality, reference_sql,
                              rolling, serving)
 from tests.frames import compare_query, duck
 
@@ -31,6 +31,10 @@ JOBS = {
     "replay_request_decisions": serving.replay_request_decisions,
     "reconcile_feature_stores": serving.reconcile_feature_stores,
     "explain_rejections": serving.explain_rejections,
+    "model_swap_sets": policy.model_swap_sets,
+    "fair_lending_audit": policy.fair_lending_audit,
+    "delinquency_roll_rates": features.delinquency_roll_rates,
+    "auc_uplift_significance": monitoring.auc_uplift_significance,
     "approval_threshold_curve": monitoring.approval_threshold_curve,
     "model_stability_check": monitoring.model_stability_check,
     "daily_score_drift": monitoring.daily_score_drift,

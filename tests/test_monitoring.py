@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,8 @@ from cardpanel.functions.columns import APPROVED, REJECTED, credit_decision, psi
 from cardpanel.operators import drift, metrics
 from cardpanel.operators import store as st
 from cardpanel.operators.windows import rolling_mean, rolling_mean_full
+from cardpanel.plans import monitoring
+from cardpanel.sources.tables import SCORE_LOG
 
 
 def values(spark, xs, g="m"):
@@ -129,3 +132,17 @@ def test_fixed_width_buckets_hold_the_upper_edge(spark):
     got = dict(vals.join(edges, "g").select(
         "v", drift.bucket_index(F.col("v"), F.col("edges"), 10).alias("b")).collect())
     assert got == {0.0: 0, 9.99: 0, 10.0: 1, 100.0: 9, 100.5: None, -1.0: None}
+
+
+def test_calibration_is_the_least_squares_rising_curve(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    test = [(i, 1, "a", "test", None, round(p, 1), int(rng.random() < p)) for i, p in enumerate(rng.random(60).tolist())]
+    live = [(100 + i, 1, "a", "live", None, p, None) for i, p in enumerate([0.0, 0.05, 0.3, 0.33, 0.77, 1.0, None, float("nan")])]
+    other = [(200, 1, "b", "live", None, 0.4, 1), (201, 1, "a", "test", None, None, 1), (202, 1, "a", "test", None, 0.5, None)]
+    spark.createDataFrame(test + live + other, SCORE_LOG).write.parquet(str(tmp_path / "score_log.parquet"))
+    found = {r.score_id: r.calibrated for r in monitoring.calibrate_live_scores(spark, str(tmp_path)).collect()}
+    scores = sorted({r[5] for r in test})
+    mean = lambda a, b: np.mean([r[6] for r in test if a <= r[5] <= b])
+    fit = [max(min(mean(a, b) for b in scores if b >= x) for a in scores if a <= x) for x in scores]
+    want = {r[0]: float(np.interp(r[5], scores, fit)) for r in live[:6]}
+    assert found.pop(200) is None and found == pytest.approx(want)
