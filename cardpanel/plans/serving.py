nightly_store_sync: find every day's winning updates in one pass

Symptom: each daily run read the whole update log to find its own day's updates, so reading grew with days times updates.
Evidence: with 341,632 updates over 29 days the query read 16,504,550 rows in 357 stages; with a tenth of the tables, 1,546,438 rows.
Fix: the winners of all days are found together and stored by day; a run reads its day's files and no longer copies them first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 709 -> 655 s, shuffle 3.43 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 0.92 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 73 -> 101 MB; at 6 GB of input CPU 2320 -> 2221 s, shuffle 20.48 -> 20.89 GB, spill 0.00 -> 0.00 GB, read 18.83 -> 5.50 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 735 -> 679 s, shuffle 3.43 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 0.92 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 73 -> 101 MB.

@@ -10,7 +10,7 @@ from cardpanel.operators import store as st
 from cardpanel.operators.scoring import load_linear_model
 from cardpanel.operators.windows import latest_per_key
 from cardpanel.plans.features import feature_engineering_run, features_with_magnitudes
-from cardpanel.session import materialize, scratch_path
+from cardpanel.session import discard, materialize, scratch_path
 from cardpanel.sources.online_store import OnlineStore
 from cardpanel.sources.tables import read_table
 
@@ -33,16 +33,20 @@ def online_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def nightly_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """One store sync per publication day and what each changed.
 
-    Every run merges its day's updates into the version that the run before it wrote.
+    Every run merges its day's updates into the version that the run before it wrote. The winning
+    updates of all days are found in one pass and stored by day, so a run reads only its own.
     """
     updates = read_table(spark, data_dir, "feature_updates").withColumn("day", F.to_date("published_at"))
     store = OnlineStore(spark, scratch_path(spark, "nightly-store"))
     store.start(read_table(spark, data_dir, "online_records"))
+    winners = materialize(latest_per_key(updates, ["day", "user_id"], st.UPDATE_ORDER)
+                          .select("day", "user_id", "published_at", *st.FEATURE_FIELDS), "daily-winners", by="day")
     report = []
     for day, count in sorted(updates.groupBy("day").agg(F.count_distinct("update_id")).collect()):
-        winners = latest_per_key(updates.where(F.col("day") == day).drop("day"), ["user_id"], st.UPDATE_ORDER)
-        done = store.changes(store.sync(st.encode_records(winners, keep=["published_at"]), F.col("published_at")))
+        records = st.encode_records(winners.where(F.col("day") == day), keep=["published_at"])
+        done = store.changes(store.sync(records, F.col("published_at"), stored=True))
         report.append((day, count, done["updated"], done["added"], done["changed"], done["keys"]))
+    discard(winners)
     return spark.createDataFrame(report, "day date, updates long, users long, new_keys long, changed_keys long, store_keys long")
 
 

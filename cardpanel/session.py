@@ -86,18 +86,21 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(_CLEANUP, _before.pop(key))
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage", by: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Used where one intermediate feeds two plans (a table and a scalar subquery
     over it), so upstream shuffles run once; the written table also cuts the
     lineage, so a lost executor does not send work back to the source scan.
     Shuffle files of the write are removed as soon as the table stands.
+    With ``by``, a column of few values, a reader of one value opens only that value's files.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    # Rebalancing gives each value a few files of even size instead of one from every task.
+    writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
     with _freeing_shuffles(spark):
-        df.write.parquet(path)
+        writer.parquet(path)
     table = spark.read.parquet(path)
     _written[table] = path
     return table

@@ -82,18 +82,21 @@ class OnlineStore:
             records = first.select("record_key", "fields", "saved_at", F.lit(None).cast("string").alias("change"))
             self._write(records, 0, self.buckets, [])
 
-    def sync(self, records: DataFrame, saved_at: Column | None = None, version: int | None = None) -> int:
+    def sync(self, records: DataFrame, saved_at: Column | None = None, version: int | None = None,
+             stored: bool = False) -> int:
         """Merge encoded records (see :func:`cardpanel.operators.store.upsert`) into the newest version below
         ``version`` (the next one by default) and return the new version's number.
 
         A version that stands is not written again, so a repeated batch changes nothing.
+        The records are read twice, so they are written to a table first unless they are ``stored`` in one.
         """
         self.start()
         versions = self.versions()
         version = versions[-1] + 1 if version is None else version
         if version in versions:
             return version
-        records = materialize(records if saved_at is None else records.withColumn("saved", saved_at), "store-records")
+        records = records if saved_at is None else records.withColumn("saved", saved_at)
+        records = records if stored else materialize(records, "store-records")
         folders = self._folders(max(v for v in versions if v < version))
         buckets = -min(r.bucket for r in folders)
         touched = {r[0] for r in records.select(self._bucket(buckets)).distinct().collect()}
@@ -101,7 +104,8 @@ class OnlineStore:
         merged = st.upsert(base, records, None if saved_at is None else F.col("saved"), "change")
         kept = [(r.bucket, r.folder, r.keys, 0, 0, 0) for r in folders if r.bucket >= 0 and r.bucket not in touched]
         self._write(merged, version, buckets, kept)
-        discard(records)
+        if not stored:
+            discard(records)
         return version
 
     def changes(self, version: int) -> dict[str, int]:

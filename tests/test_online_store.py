@@ -2,6 +2,7 @@
 
 import glob
 import os
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,3 +65,24 @@ def test_nightly_runs_equal_a_plain_merge(spark, folder):
             store[f"customer:{user}"] = (old or {}) | fields
         want.append((day, len({u.update_id for u in days[day]}), len(best), new, changed, len(store)))
     assert sorted(map(tuple, nightly_store_sync(spark, path).collect())) == want
+
+
+def test_a_nightly_run_reads_only_the_updates_of_its_day(spark, tmp_path, monkeypatch):
+    at = lambda day, hour: datetime(2026, 6, day, hour)
+    rows = [(1, 10, 3, 1, 0.5, None, at(1, 1)), (1, 10, 3, 1, 0.5, None, at(1, 1)),  # delivered twice
+            (2, 10, 2, 9, 0.9, 9, at(1, 2)), (3, 11, 1, None, None, None, at(1, 3)),
+            (4, 10, 1, 1, 0.5, 0, at(2, 0)),  # an older period, but a later run; the same values
+            (5, 11, 1, 2, None, None, at(3, 0)), (6, 12, 1, 0, 0.0, 0, at(3, 23))]
+    spark.createDataFrame(rows, SCHEMAS["feature_updates"]).write.parquet(str(tmp_path / "feature_updates.parquet"))
+    spark.createDataFrame([("customer:11", [("feat_max_late_streak", "x"), ("other", "1")], at(1, 0)), ("customer:7", [], at(1, 0))],
+                          SCHEMAS["online_records"]).write.parquet(str(tmp_path / "online_records.parquet"))
+    read, sync = [], OnlineStore.sync
+
+    def watched(self, records, *args, **options):
+        read.append({r[0].split("/")[-2] for r in records.select(F.input_file_name()).collect()})
+        return sync(self, records, *args, **options)
+
+    monkeypatch.setattr(OnlineStore, "sync", watched)
+    assert sorted(map(tuple, nightly_store_sync(spark, str(tmp_path)).collect())) == [
+        (date(2026, 6, 1), 3, 2, 1, 1, 3), (date(2026, 6, 2), 1, 1, 0, 0, 3), (date(2026, 6, 3), 2, 2, 1, 1, 4)]
+    assert read == [{f"day=2026-06-0{day}"} for day in (1, 2, 3)]
