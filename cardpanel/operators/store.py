model_swap_sets: move each applicant's id once, parse stored values once

Symptom: looking up 1.75 million requests shuffled every id twice, as itself and inside the store key, and scoring took most of the CPU time.
Evidence: on 0.07 GB the query shuffled 165 MB and used 547 JVM CPU seconds a GB; one stage parsed the stored fields again for every model that weighs them.
Fix: a lookup sends only the key and reads the id back from it; stored values become columns before the models weigh them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 683 -> 289 s, shuffle 1.67 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 61 -> 7 s, peak JVM execution memory of a task 336 -> 279 MB; at 6 GB of input CPU 3558 -> 977 s, shuffle 10.16 -> 9.49 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.12 GB, longest task 105 -> 9 s, peak JVM execution memory of a task 370 -> 353 MB; with hot keys, at 1 GB of input CPU 764 -> 310 s, shuffle 1.62 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 88 -> 8 s, peak JVM execution memory of a task 470 -> 437 MB.

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardpanel.functions.columns import decimal_text, store_key
+from cardpanel.functions.columns import STORE_KEY_PREFIX, decimal_text, store_key
 from cardpanel.operators.windows import latest_per_key
 
 FEATURE_FIELDS = ["feat_max_late_streak", "feat_pay_velocity", "critical_utilization_count"]
@@ -132,9 +132,10 @@ def lookup(requests: DataFrame, store: DataFrame, user_col: str = "user_id") ->
 
     Adds ``status`` and ``fields`` (null unless found).  A left join on the key:
     hot ids on the request side are split by adaptive skew-join handling,
-    while the store side holds one row per key.
+    while the store side holds one row per key.  The key holds the id, so only the key is moved
+    and the id is read from it afterwards.
     """
-    keyed = requests.withColumn("_key", F.concat(F.lit("customer:"), F.col(user_col)))
-    j = keyed.join(store.select(F.col("record_key").alias("_key"), "fields"), "_key", "left")
-    return j.withColumn("status", lookup_status(F.col(user_col), F.col("fields").isNotNull())) \
-        .drop("_key")
+    keyed = requests.withColumn("_key", store_key(user_col)).drop(user_col)
+    j = keyed.join(store.select(F.col("record_key").alias("_key"), "fields"), "_key", "left") \
+        .withColumn(user_col, F.substr("_key", F.lit(len(STORE_KEY_PREFIX) + 1)))
+    return j.select(*requests.columns, "fields", lookup_status(F.col(user_col), F.col("fields").isNotNull()).alias("status"))

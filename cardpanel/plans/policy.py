@@ -35,13 +35,15 @@ def model_swap_sets(spark: SparkSession, data_dir: str, current: str = CURRENT_M
     Requests are folded to one row per applicant and pair of decisions before outcomes are joined,
     so an applicant with very many requests is no hot key.
     """
-    weights, values = read_table(spark, data_dir, "model_weights"), request_values()
-    decide = lambda name: credit_decision(load_linear_model(weights, name).probability(values))
+    weights = read_table(spark, data_dir, "model_weights")
+    decide = lambda name: credit_decision(load_linear_model(weights, name).probability())
     others = [r.model_id for r in weights.select("model_id").distinct().orderBy("model_id").collect() if r.model_id != current]
     if not others:
         return spark.createDataFrame([], "model_id string, old_decision string, new_decision string, requests long, applicants long,"
                                          " labelled long, defaults long, default_rate double")
-    decided = _answered_requests(spark, data_dir).select("user_id", decide(current).alias("old_decision"), F.inline(F.array(
+    # Each stored value is parsed once, not once for every model that weighs it.
+    known = _answered_requests(spark, data_dir).withColumns(request_values())
+    decided = known.select("user_id", decide(current).alias("old_decision"), F.inline(F.array(
         *[F.struct(F.lit(name).alias("model_id"), decide(name).alias("new_decision")) for name in others])))
     pair = ["model_id", "old_decision", "new_decision"]
     applicants = decided.groupBy(*pair, "user_id").agg(F.count(F.lit(1)).alias("requests"))

@@ -81,6 +81,14 @@ def compare_rows(got_cols, got_rows, want_cols, want_rows, rel=1e-7) -> list[str
     return problems
 
 
+def rows_into(df, node: str) -> str:
+    """Schema of the rows that enter the uppermost ``node`` of the optimized plan (of a join, its left side)."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != node:
+        plan = plan.children().head()
+    return plan.children().head().schema().simpleString()
+
+
 def compare_query(df, con, sql: str, rel=1e-7) -> list[str]:
     """Run a Spark DataFrame and a DuckDB statement and compare their rows."""
     got = df.collect()

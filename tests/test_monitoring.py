@@ -12,6 +12,7 @@ from cardpanel.operators import store as st
 from cardpanel.operators.windows import rolling_mean, rolling_mean_full
 from cardpanel.plans import monitoring
 from cardpanel.sources.tables import SCORE_LOG
+from tests.frames import rows_into
 
 
 def values(spark, xs, g="m"):
@@ -115,6 +116,16 @@ def test_lookup_status(spark):
     assert got == {1: 200, 2: 404, 3: 400, 4: 400, 5: 404}
 
 
+def test_lookup_moves_the_id_once_and_returns_it_verbatim(spark):
+    store = spark.createDataFrame([("customer:7", [("a", "1.0")]), ("customer:", [("a", "2.0")]), ("7", []), (None, [])],
+                                  "record_key string, fields array<struct<name:string,value:string>>")
+    rows = [(1, "7", 5), (2, "customer:7", 5), (3, "", 5), (4, None, 5), (5, " é7 ", None), (1, "7", 5)]
+    found = st.lookup(spark.createDataFrame(rows, "request_id long, user_id string, n int"), store)
+    assert found.columns == ["request_id", "user_id", "n", "fields", "status"]
+    assert sorted(map(str, rows)) == sorted(str(tuple(r)[:3]) for r in found.collect())
+    assert rows_into(found, "Join") == "struct<request_id:bigint,n:int,_key:string>"
+
+
 def test_psi_null_without_expected_values_and_daily_groups(spark):
     expected = spark.createDataFrame([("m", 0.1), ("m", 0.2), ("m", 0.3)], "g string, v double")
     actual = spark.createDataFrame([("m", "d1", 0.1), ("m", "d2", 0.3), ("x", "d1", 0.5)],
