@@ -86,21 +86,20 @@ def updates_as_of(requests: DataFrame, updates: DataFrame, slice_seconds: int =
     """
     time_slice = lambda at: F.floor(F.unix_seconds(F.col(at).cast("timestamp")) / slice_seconds)
     version = F.struct(*UPDATE_ORDER, *FEATURE_FIELDS)
-    published = updates.select(F.col("user_id").cast("string").alias("_user"), time_slice("published_at").alias("_slice"),
-                               F.col("published_at").alias("_at"), version.alias("update"))
-    asked = requests.select(F.col("user_id").alias("_user"), time_slice("received_at").alias("_slice"),
-                            F.col("received_at").alias("_at"), F.struct("*").alias("_request"))
-    earlier = Window.partitionBy("_user").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (published.select("_user", "_slice", "update")
-               .unionByName(asked.select("_user", "_slice"), allowMissingColumns=True)
-               .groupBy("_user", "_slice").agg(F.max("update").alias("update"))
+    # Updates take the requests' column names, so that only columns in use are moved.
+    published = updates.select(F.col("user_id").cast("string").alias("user_id"), time_slice("published_at").alias("_slice"),
+                               F.col("published_at").alias("received_at"), version.alias("update"))
+    asked = requests.withColumns({"_slice": time_slice("received_at"), "_asked": F.lit(True)})
+    earlier = Window.partitionBy("user_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (published.select("user_id", "_slice", "update")
+               .unionByName(asked.select("user_id", "_slice"), allowMissingColumns=True)
+               .groupBy("user_id", "_slice").agg(F.max("update").alias("update"))
                .withColumn("update", F.max("update").over(earlier)).where("update IS NOT NULL"))
     # At the same moment an update comes before a request; what is carried comes first.
-    so_far = Window.partitionBy("_user", "_slice").orderBy("_at", F.col("_request").isNotNull()).rowsBetween(
+    so_far = Window.partitionBy("user_id", "_slice").orderBy("received_at", F.col("_asked").isNotNull()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     events = asked.unionByName(published, allowMissingColumns=True).unionByName(carried, allowMissingColumns=True)
-    return (events.withColumn("update", F.max("update").over(so_far)).where("_request IS NOT NULL")
-            .select("_request.*", "update"))
+    return events.withColumn("update", F.max("update").over(so_far)).where("_asked").select(*requests.columns, "update")
 
 
 def store_rows(store: DataFrame) -> DataFrame:

@@ -163,9 +163,9 @@ def replay_request_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     user's record showed.
     """
     requests = st.updates_as_of(unique_requests(spark, data_dir), read_table(spark, data_dir, "feature_updates"))
-    found = st.lookup(requests, read_table(spark, data_dir, "online_records")).select("*", "update.*")
-    updated = F.col("update").isNotNull()
-    found = (found.withColumn("fields", F.when(updated, st.merge_fields(F.col("fields"), st.field_entries())).otherwise(F.col("fields")))
+    requests = requests.select("*", "update.*", F.col("update").isNotNull().alias("updated")).drop("update")
+    found = st.lookup(requests, read_table(spark, data_dir, "online_records"))
+    found = (found.withColumn("fields", F.when(F.col("updated"), st.merge_fields(F.col("fields"), st.field_entries())).otherwise(F.col("fields")))
              .withColumn("status", st.lookup_status(F.col("user_id"), F.col("fields").isNotNull())))
     return score_looked_up(found, read_table(spark, data_dir, "model_weights")).select(
         "request_id", "user_id", "status", "update_id", "probability", "decision")

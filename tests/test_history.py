@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardpanel.operators import features as feat
 from cardpanel.operators.store import updates_as_of
 from cardpanel.sources.tables import SCHEMAS, read_table
+from tests.frames import rows_into
 
 
 def runs(spark, statements, accounts):
@@ -53,3 +54,15 @@ def test_updates_as_of_equal_a_plain_search(spark):
         found = updates_as_of(requests, published, seconds)
         assert found.columns == ["request_id", "user_id", "received_at", "update"]
         assert {r.request_id: r.update and r.update.update_id for r in found.collect()} == want
+
+
+def test_updates_as_of_move_only_columns_in_use(spark):
+    at = datetime(2026, 6, 1)
+    rows = [(1, "1", at, 5, 0.5), (1, "1", at, 5, 0.5), (2, None, None, None, None), (3, "", at, 7, None)]
+    requests = spark.createDataFrame(rows, "request_id long, user_id string, received_at timestamp_ntz, marriage int, amount double")
+    updates = spark.createDataFrame([(9, 1, 3, None, 0.5, 2, at)], SCHEMAS["feature_updates"])
+    found = updates_as_of(requests, updates)
+    assert found.columns == [*requests.columns, "update"]
+    assert sorted(map(str, ((*r[:5], r.update and r.update.update_id) for r in found.collect()))) == sorted(
+        str((*r, 9 if r[0] == 1 else None)) for r in rows)
+    assert "marriage" not in rows_into(found.select("request_id", "amount", "update"), "Window")
